@@ -31,3 +31,16 @@ def ratio(num: str, num_scale: int, den: str, den_scale: int, digits: int = 2) -
 
 def full_name(f: str, l: str) -> str:
     return f"(coalesce({f}, '') || ' ' || coalesce({l}, ''))"
+
+
+def half_even(num_int: str, den_int: str, digits: int) -> str:
+    """``num_int / den_int`` rounded half to even, as DOUBLE."""
+    n = f"(abs({num_int}) * {10 ** digits})"
+    d = f"abs({den_int})"
+    return (
+        f"(CASE WHEN ({den_int}) IS NULL OR ({den_int}) = 0 OR ({num_int}) IS NULL THEN NULL "
+        f"ELSE sign({num_int}) * sign({den_int}) * CAST(({n} // {d}) + CASE "
+        f"WHEN 2 * ({n} % {d}) > {d} THEN 1 "
+        f"WHEN 2 * ({n} % {d}) = {d} AND ({n} // {d}) % 2 = 1 THEN 1 ELSE 0 END AS DOUBLE) "
+        f"/ {10 ** digits} END)"
+    )
