@@ -73,6 +73,10 @@ class Tables:
 
     @property
     def raw_supply_lines(self) -> DataFrame:
+        if "raw_supply_lines" not in self.frames and self.base_dir is not None:
+            from erpscope.sources.extract import extract_path, read_extract
+
+            self.frames["raw_supply_lines"] = read_extract(self.spark, extract_path(self.base_dir))
         return self.get("raw_supply_lines")
 
     @classmethod
