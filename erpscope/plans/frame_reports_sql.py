@@ -205,3 +205,13 @@ SELECT coalesce(sum(revenue) FILTER (WHERE rank_no * 5 <= n), 0) * 100 / sum(rev
        avg(orders) AS avg_orders_per_customer
 FROM p
 """
+
+MODEL_INPUT = f"""{_CTE}
+SELECT order_item_id, days_for_shipment_scheduled, CAST(discount_rate AS DOUBLE) AS discount_rate,
+       CAST(sales AS DOUBLE) AS sales, shipping_mode, market, segment,
+       CAST(late_delivery_risk AS INTEGER) AS late_delivery_risk
+FROM f
+WHERE days_for_shipment_scheduled IS NOT NULL AND discount_rate IS NOT NULL AND sales IS NOT NULL
+  AND shipping_mode IS NOT NULL AND market IS NOT NULL AND segment IS NOT NULL
+  AND late_delivery_risk IS NOT NULL
+"""
