@@ -121,3 +121,23 @@ MERGE_ORDER_ITEMS = f"""WITH {REASONS_CTE}, n AS ({NORMALISE_ORDER_ITEMS_SELECT}
 SELECT * FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.order_item_id = i.order_item_id)
 UNION ALL SELECT * FROM n
 """
+
+QUALITY_MONITOR = f"""WITH {REASONS_CTE},
+b AS (
+  SELECT source_file, landing_seq, 'bad_date' AS reason FROM r WHERE bad_date
+  UNION ALL SELECT source_file, landing_seq, 'quantity_range' FROM r WHERE quantity_range
+  UNION ALL SELECT source_file, landing_seq, 'rate_range' FROM r WHERE rate_range
+  UNION ALL SELECT source_file, landing_seq, 'amount_range' FROM r WHERE amount_range)
+SELECT source_file, reason, count(DISTINCT landing_seq) AS bad_lines
+FROM b GROUP BY source_file, reason ORDER BY source_file, reason
+"""
+
+LATE_ORDER_ALERTS = f"""WITH {REASONS_CTE},
+o AS ({NORMALISE_ORDERS_SELECT}),
+i AS ({NORMALISE_ORDER_ITEMS_SELECT}),
+v AS (SELECT order_id, CAST(sum(sales) AS DECIMAL(22,2)) AS order_value
+      FROM i WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.order_status, o.shipping_mode, o.market, v.order_value
+FROM o LEFT JOIN v ON o.order_id = v.order_id
+WHERE o.late_delivery_risk = 1 AND o.order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')
+"""
