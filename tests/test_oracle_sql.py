@@ -1,0 +1,117 @@
+"""Every query with a stated result equals its reference SQL run in DuckDB."""
+
+import os
+
+import pytest
+
+from erpscope.plans import extract_jobs as exj
+from erpscope.plans import extract_jobs_sql as exj_sql
+from erpscope.plans import frame as frm
+from erpscope.plans import frame_reports as frr
+from erpscope.plans import frame_reports_sql as frr_sql
+from erpscope.plans import late_model as mdl
+from erpscope.plans import order_reports as orq
+from erpscope.plans import order_reports_sql as orq_sql
+from erpscope.plans import quality as dq
+from erpscope.plans import quality_sql as dq_sql
+from erpscope.plans import refresh as rfr
+from erpscope.plans import refresh_sql as rfr_sql
+from tests.compare import assert_same, duck
+from tests.conftest import data_root
+
+CASES = [
+    (orq.top_categories_by_revenue, orq_sql.TOP_CATEGORIES_BY_REVENUE),
+    (orq.late_rate_by_shipping_mode, orq_sql.LATE_RATE_BY_SHIPPING_MODE),
+    (orq.top_customers_by_spend, orq_sql.TOP_CUSTOMERS_BY_SPEND),
+    (orq.monthly_order_volume, orq_sql.MONTHLY_ORDER_VOLUME),
+    (orq.profit_by_market, orq_sql.PROFIT_BY_MARKET),
+    (orq.customer_segment_analysis, orq_sql.CUSTOMER_SEGMENT_ANALYSIS),
+    (orq.best_selling_products, orq_sql.BEST_SELLING_PRODUCTS),
+    (orq.order_status_distribution, orq_sql.ORDER_STATUS_DISTRIBUTION),
+    (orq.delivery_by_region, orq_sql.DELIVERY_BY_REGION),
+    (orq.high_value_late_orders, orq_sql.HIGH_VALUE_LATE_ORDERS),
+    (orq.order_totals, orq_sql.ORDER_TOTALS),
+    (orq.monthly_market_revenue, orq_sql.MONTHLY_MARKET_REVENUE),
+    (orq.monthly_late_rate_by_mode, orq_sql.MONTHLY_LATE_RATE_BY_MODE),
+    (orq.late_open_orders_worklist, orq_sql.LATE_OPEN_ORDERS_WORKLIST),
+    (orq.high_value_late_orders_by_market, orq_sql.HIGH_VALUE_LATE_ORDERS_BY_MARKET),
+    (orq.category_revenue_share, orq_sql.CATEGORY_REVENUE_SHARE),
+    (orq.customer_lifetime_summary, orq_sql.CUSTOMER_LIFETIME_SUMMARY),
+    (orq.discount_band_by_category, orq_sql.DISCOUNT_BAND_BY_CATEGORY),
+    (orq.region_mode_delivery, orq_sql.REGION_MODE_DELIVERY),
+    (orq.loss_lines, orq_sql.LOSS_LINES),
+    (frm.wide_frame, frr_sql.WIDE_FRAME),
+    (frm.filtered_frame, frr_sql.FILTERED_FRAME),
+    (frm.filter_domains, frr_sql.FILTER_DOMAINS),
+    (frm.scope_share, frr_sql.SCOPE_SHARE),
+    (frr.kpi_summary, frr_sql.KPI_SUMMARY),
+    (frr.top_categories_frame, frr_sql.TOP_CATEGORIES_FRAME),
+    (frr.monthly_orders_filled, frr_sql.MONTHLY_ORDERS_FILLED),
+    (frr.late_pct_by_mode, frr_sql.LATE_PCT_BY_MODE),
+    (frr.profit_by_market_frame, frr_sql.PROFIT_BY_MARKET_FRAME),
+    (frr.orders_by_delivery_status, frr_sql.ORDERS_BY_DELIVERY_STATUS),
+    (frr.category_profit_vs_risk, frr_sql.CATEGORY_PROFIT_VS_RISK),
+    (frr.product_delivery_detail, frr_sql.PRODUCT_DELIVERY_DETAIL),
+    (frr.promise_vs_actual, frr_sql.PROMISE_VS_ACTUAL),
+    (frr.mode_spread_summary, frr_sql.MODE_SPREAD_SUMMARY),
+    (frr.loss_summary, frr_sql.LOSS_SUMMARY),
+    (frr.margin_by_discount_band, frr_sql.MARGIN_BY_DISCOUNT_BAND),
+    (frr.margin_by_department, frr_sql.MARGIN_BY_DEPARTMENT),
+    (frr.worst_products, frr_sql.WORST_PRODUCTS),
+    (frr.findings, frr_sql.FINDINGS),
+    (frr.customer_pareto, frr_sql.CUSTOMER_PARETO),
+    (frr.pareto_curve, frr_sql.PARETO_CURVE),
+    (frr.concentration_summary, frr_sql.CONCENTRATION_SUMMARY),
+    (frr.revenue_per_customer_by_segment, frr_sql.REVENUE_PER_CUSTOMER_BY_SEGMENT),
+    (frr.top_customers_frame, frr_sql.TOP_CUSTOMERS_FRAME),
+    (mdl.model_input, frr_sql.MODEL_INPUT),
+    (exj.extract_profile, exj_sql.EXTRACT_PROFILE),
+    (exj.extract_quarantine, exj_sql.EXTRACT_QUARANTINE),
+    (exj.normalise_customers, exj_sql.NORMALISE_CUSTOMERS),
+    (exj.normalise_products, exj_sql.NORMALISE_PRODUCTS),
+    (exj.normalise_orders, exj_sql.NORMALISE_ORDERS),
+    (exj.normalise_order_items, exj_sql.NORMALISE_ORDER_ITEMS),
+    (exj.merge_customers, exj_sql.MERGE_CUSTOMERS),
+    (exj.merge_orders, exj_sql.MERGE_ORDERS),
+    (exj.merge_order_items, exj_sql.MERGE_ORDER_ITEMS),
+    (dq.quality_report, dq_sql.QUALITY_REPORT),
+    (dq.load_customers, dq_sql.LOAD_CUSTOMERS),
+    (dq.load_products, dq_sql.LOAD_PRODUCTS),
+    (dq.load_orders, dq_sql.LOAD_ORDERS),
+    (dq.load_order_items, dq_sql.LOAD_ORDER_ITEMS),
+    (dq.quality_rejects, dq_sql.QUALITY_REJECTS),
+    (rfr.result_csv_export, rfr_sql.RESULT_CSV_EXPORT),
+]
+
+DATASETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module")
+def cons():
+    out = {}
+    for ds in DATASETS:
+        base = os.path.join(data_root(), ds)
+        if os.path.isdir(base):
+            out[ds] = (base, duck(base))
+    return out
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_query_matches_reference_sql(spark, cons, ds, fn, sql):
+    if ds not in cons:
+        pytest.skip(f"no {ds} tables")
+    base, con = cons[ds]
+    assert_same(fn(spark, base), con, sql)
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [(orq.top_categories_by_revenue, orq_sql.TOP_CATEGORIES_BY_REVENUE),
+     (orq.high_value_late_orders, orq_sql.HIGH_VALUE_LATE_ORDERS),
+     (orq.late_rate_by_shipping_mode, orq_sql.LATE_RATE_BY_SHIPPING_MODE)],
+    ids=["top_categories", "high_value_late", "late_rate_by_mode"],
+)
+def test_ordered_reports_keep_order(spark, cons, fn, sql):
+    base, con = cons["sf0.01"]
+    assert_same(fn(spark, base), con, sql, ordered=True)
