@@ -131,15 +131,17 @@ def loss_lines_export(spark: SparkSession, source, path: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Land the extract, quarantine, merge, load, rebuild reports and register views.
 
+    Everything is written into a new run folder (under ``out_dir`` when
+    given, else under the checkpoint folder); existing data is never replaced.
     Returns one row per written output with its row count.
     """
     t = as_tables(spark, source)
-    out = out_dir or _run_dir(spark, "refresh")
+    out = os.path.join(out_dir, uuid.uuid4().hex) if out_dir else _run_dir(spark, "refresh")
     written: list[tuple[str, str, int]] = []
 
     def save(step: str, name: str, df: DataFrame) -> str:
         path = os.path.join(out, step, f"{name}.parquet")
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written.append((step, name, spark.read.parquet(path).count()))
         return path
 

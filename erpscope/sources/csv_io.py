@@ -26,10 +26,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write ``df`` as CSV with a header line; one file unless told otherwise.
 
     A single file goes through one task, so use it for report-sized results;
-    large exports keep their partitions and write one part file each.
+    large exports keep their partitions and write one part file each. The
+    target folder must not exist yet; nothing is overwritten.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 

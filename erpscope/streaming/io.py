@@ -5,7 +5,7 @@ Sinks are written so that a micro-batch replayed after a failure rewrites
 exactly its own output:
 
 * ``snapshot`` sinks hold the full result of a complete-mode aggregate; batch
-  ``b`` writes ``<out>/batch=<b>`` and readers take the newest finished one.
+  ``b`` writes ``<out>/batch=<b>-<attempt>`` and readers take the newest finished one.
 * ``changes`` sinks hold, per batch, rows stamped with a version; readers keep
   the greatest version per key, which does not depend on batch order and
   ignores a batch applied twice.
@@ -19,6 +19,8 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -53,15 +55,34 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(root, "streams", f"{job}-{digest}")
 
 
-def _batch_dir(out: str, batch_id: int) -> str:
-    return os.path.join(out, f"batch={batch_id:012d}")
+def _finished(out: str) -> dict[int, str]:
+    """One finished attempt folder per batch id (attempts of a batch are identical)."""
+    found: dict[int, str] = {}
+    for d in sorted(glob.glob(os.path.join(out, "batch=*"))):
+        m = re.search(r"batch=(\d+)-", os.path.basename(d))
+        if m and os.path.exists(os.path.join(d, "_SUCCESS")):
+            found.setdefault(int(m.group(1)), d)
+    return found
+
+
+def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write a batch once: a replay after a stop finds it finished and skips it.
+
+    A replayed micro-batch reads the same offsets and so holds the same rows;
+    an unfinished earlier attempt is left in place and ignored by readers.
+    """
+    if batch_id in _finished(out):
+        return
+    df.write.mode("errorifexists").parquet(
+        os.path.join(out, f"batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    )
 
 
 def run_snapshot(stream_df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Run a complete-mode aggregate until all available input is processed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        _write_batch(batch, out, batch_id)
 
     q = (
         stream_df.writeStream.outputMode("complete")
@@ -76,21 +97,19 @@ def run_snapshot(stream_df: DataFrame, out: str, checkpoint: str) -> StreamingQu
 
 def latest_snapshot(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
     """The newest finished snapshot (empty with ``schema`` when none exists)."""
-    done = sorted(
-        d for d in glob.glob(os.path.join(out, "batch=*")) if os.path.exists(os.path.join(d, "_SUCCESS"))
-    )
+    done = _finished(out)
     if not done:
         if schema is None:
             raise FileNotFoundError(f"no finished snapshot under {out}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(done[-1])
+    return spark.read.parquet(done[max(done)])
 
 
 def run_changes(stream_df: DataFrame, to_rows, out: str, checkpoint: str) -> StreamingQuery:
     """Run an append stream whose batches ``to_rows(batch)`` are written per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        to_rows(batch).write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        _write_batch(to_rows(batch), out, batch_id)
 
     q = (
         stream_df.writeStream.outputMode("append")
@@ -105,12 +124,10 @@ def run_changes(stream_df: DataFrame, to_rows, out: str, checkpoint: str) -> Str
 
 def read_changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """All finished change batches (empty with ``schema`` when none exists)."""
-    done = sorted(
-        d for d in glob.glob(os.path.join(out, "batch=*")) if os.path.exists(os.path.join(d, "_SUCCESS"))
-    )
+    done = _finished(out)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
+    return spark.read.schema(schema).parquet(*[done[b] for b in sorted(done)])
 
 
 def run_append_files(stream_df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
