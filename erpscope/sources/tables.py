@@ -40,6 +40,37 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def read_table_csv(
+    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read one clean table from a CSV file with a header, typed as declared.
+
+    Header names are matched after trimming and upper-casing. Fields are read
+    as text; empty, blank-only and the usual missing-value markers become
+    null (a CSV reader knows only one null token), then each column is cast
+    to its declared type, values that do not convert becoming null.
+    """
+    from erpscope.functions.text import clean_text
+    from erpscope.sources.extract import normalise_header
+
+    schema = schemas.TABLE_SCHEMAS[name]
+    if not os.path.exists(path) and "://" not in path:
+        raise FileNotFoundError(f"input table {name!r} not found at {path}")
+    raw = (
+        spark.read.option("header", True).option("encoding", encoding).option("multiLine", True)
+        .option("escape", '"').option("inferSchema", False).csv(path)
+    )
+    by_name = {normalise_header(c): c for c in raw.columns}
+    cols = []
+    for f in schema.fields:
+        src = by_name.get(normalise_header(f.name))
+        if src is None:
+            raise ValueError(f"table {name!r} at {path} lacks column {f.name!r}")
+        text = clean_text(F.col(f"`{src}`"))
+        cols.append(text.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
 @dataclass
 class Tables:
     """The order tables of one data source, read lazily on first use."""
