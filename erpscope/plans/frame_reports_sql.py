@@ -215,3 +215,22 @@ WHERE days_for_shipment_scheduled IS NOT NULL AND discount_rate IS NOT NULL AND
   AND shipping_mode IS NOT NULL AND market IS NOT NULL AND segment IS NOT NULL
   AND late_delivery_risk IS NOT NULL
 """
+
+_MI_BODY = MODEL_INPUT.split(f"{_CTE}", 1)[1]
+
+
+def _indicators(col: str) -> str:
+    name = col.upper()
+    return (f"SELECT mi.order_item_id, '{name}_' || l.v AS feature, "
+            f"CASE WHEN mi.{col} = l.v THEN 1.0 ELSE 0.0 END AS value "
+            f"FROM mi, (SELECT DISTINCT {col} AS v FROM mi WHERE {col} > (SELECT min({col}) FROM mi)) l")
+
+
+MODEL_DESIGN_MATRIX = f"""{_CTE}, mi AS ({_MI_BODY})
+SELECT order_item_id, 'DAYS_FOR_SHIPMENT_SCHEDULED' AS feature, CAST(days_for_shipment_scheduled AS DOUBLE) AS value FROM mi
+UNION ALL SELECT order_item_id, 'DISCOUNT_RATE', discount_rate FROM mi
+UNION ALL SELECT order_item_id, 'SALES', sales FROM mi
+UNION ALL {_indicators('shipping_mode')}
+UNION ALL {_indicators('market')}
+UNION ALL {_indicators('segment')}
+"""

@@ -65,6 +65,7 @@ CASES = [
     (frr.revenue_per_customer_by_segment, frr_sql.REVENUE_PER_CUSTOMER_BY_SEGMENT),
     (frr.top_customers_frame, frr_sql.TOP_CUSTOMERS_FRAME),
     (mdl.model_input, frr_sql.MODEL_INPUT),
+    (mdl.model_design_matrix, frr_sql.MODEL_DESIGN_MATRIX),
     (exj.extract_profile, exj_sql.EXTRACT_PROFILE),
     (exj.extract_quarantine, exj_sql.EXTRACT_QUARANTINE),
     (exj.normalise_customers, exj_sql.NORMALISE_CUSTOMERS),
