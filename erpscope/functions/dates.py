@@ -10,8 +10,19 @@ EXTRACT_TIME_FORMAT = "M/d/yyyy H:mm"
 
 
 def parse_time(col: Column, fmt: str = EXTRACT_TIME_FORMAT) -> Column:
-    """Parse text to timestamp_ntz; invalid text gives null instead of failing."""
-    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+    """Parse text to timestamp_ntz; invalid text gives null instead of failing.
+
+    Validity is tested with ``try_to_timestamp``; valid text is then parsed
+    straight to a zone-less timestamp, so no session time zone (or its
+    daylight-saving gaps) can shift the value.
+    """
+    valid = F.try_to_timestamp(col, F.lit(fmt)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(col, F.lit(fmt)))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a datetime, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def month_key(col: Column) -> Column:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpscope.functions.dates import day_start
+from erpscope.functions.dates import day_start, ntz_literal
 from erpscope.operators.joins import bounded_broadcast
 from erpscope.sources.tables import Tables, as_tables
 
@@ -133,10 +133,10 @@ def scope_predicate(t: Tables, flt: FrameFilter) -> Column:
         # The earliest date at midnight never excludes a non-null date.
         end = latest
         pred = pred & F.col("order_date").isNotNull()
-        return pred & (F.col("order_date") <= F.lit(_as_midnight(end)).cast("timestamp_ntz"))
+        return pred & (F.col("order_date") <= ntz_literal(_as_midnight(end)))
     if start is not None and end is not None:
-        lo = F.lit(_as_midnight(start)).cast("timestamp_ntz")
-        hi = F.lit(_as_midnight(end)).cast("timestamp_ntz")
+        lo = ntz_literal(_as_midnight(start))
+        hi = ntz_literal(_as_midnight(end))
         pred = pred & (F.col("order_date") >= lo) & (F.col("order_date") <= hi)
     return pred
 
