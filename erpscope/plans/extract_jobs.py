@@ -237,3 +237,26 @@ def merge_order_items(spark: SparkSession, source) -> DataFrame:
     """Upsert the extract's order lines into order_items."""
     t = as_tables(spark, source)
     return upsert(t.order_items, normalise_order_items(spark, t), "order_item_id")
+
+
+def late_delivery_by_payment_type(spark: SparkSession, source) -> DataFrame:
+    """Orders and late-delivery share per payment type, from the extract.
+
+    The payment type travels only on extract lines. Each order counts once,
+    with the payment type and late flag of its newest good line; null
+    markers count as an unknown (null) payment type.
+    """
+    good = good_lines(_raw(spark, source)).select(
+        *VERSION, "order_id", clean_text(F.col("payment_type")).alias("payment_type"),
+        "late_delivery_risk",
+    )
+    orders = latest_per_key(good, "order_id", VERSION, ["payment_type", "late_delivery_risk"])
+    g = orders.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("late_delivery_risk") == 1, 1)).alias("late_orders"),
+    )
+    return g.select(
+        "payment_type", "orders", "late_orders",
+        F.round(F.col("late_orders").cast(DecimalType(24, 0)) * 100 / F.col("orders"), 2)
+        .cast("double").alias("late_pct"),
+    ).orderBy(F.asc_nulls_last("payment_type"))

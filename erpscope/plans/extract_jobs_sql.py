@@ -141,3 +141,14 @@ SELECT o.order_id, o.order_status, o.shipping_mode, o.market, v.order_value
 FROM o LEFT JOIN v ON o.order_id = v.order_id
 WHERE o.late_delivery_risk = 1 AND o.order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')
 """
+
+LATE_DELIVERY_BY_PAYMENT_TYPE = f"""WITH {REASONS_CTE},
+o AS (SELECT order_id, {_nm('payment_type')} AS payment_type, late_delivery_risk FROM good
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC, landing_seq DESC) = 1),
+g AS (SELECT payment_type, count(*) AS orders,
+             count(CASE WHEN late_delivery_risk = 1 THEN 1 END) AS late_orders FROM o GROUP BY 1)
+SELECT payment_type, orders, late_orders,
+       (CASE WHEN orders = 0 THEN NULL ELSE CAST((CAST(late_orders AS HUGEINT) * 100 * 200 + orders)
+             // (2 * orders) AS DOUBLE) / 100 END) AS late_pct
+FROM g ORDER BY 1 ASC NULLS LAST
+"""

@@ -18,7 +18,7 @@ costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -540,3 +540,56 @@ def approx_distinct_orders_by_category(spark: SparkSession, source, rsd: float =
         .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_est"))
         .orderBy(F.asc_nulls_last("category_name"))
     )
+
+
+def delivery_status_by_mode(spark: SparkSession, source) -> DataFrame:
+    """Order rows per shipping mode and delivery status, with the share within the mode.
+
+    Shows how each mode's orders split into late, on-time, advance and
+    cancelled shipments. Order grain, NULL keys form groups.
+    """
+    t = as_tables(spark, source)
+    g = t.sales_orders.groupBy("shipping_mode", "delivery_status").agg(
+        F.count(F.lit(1)).alias("total_orders")
+    )
+    # Windows over the grouped rows: one row per (mode, status) pair.
+    mode_rows = F.sum("total_orders").over(Window.partitionBy("shipping_mode"))
+    return (
+        g.withColumn("_mode_rows", mode_rows)
+        .select(
+            "shipping_mode",
+            "delivery_status",
+            "total_orders",
+            pct_half_up(F.col("total_orders"), F.col("_mode_rows")).alias("pct_of_mode"),
+        )
+        .orderBy(F.asc_nulls_last("shipping_mode"), F.desc("total_orders"),
+                 F.asc_nulls_last("delivery_status"))
+    )
+
+
+def segment_market_revenue(spark: SparkSession, source) -> DataFrame:
+    """Orders, revenue, profit and margin per customer segment and market.
+
+    Lines are reduced to per-order totals before meeting orders and
+    customers; every matching combination counts, NULL keys form groups.
+    """
+    t = as_tables(spark, source)
+    per_order = order_line_totals(t.order_items)
+    joined = (
+        t.sales_orders.select("order_id", "customer_id", "market")
+        .join(per_order, "order_id")
+        .join(t.customers.select("customer_id", "segment"), "customer_id")
+    )
+    g = joined.groupBy("segment", "market").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("sales_sum").alias("_rev"),
+        F.sum("profit_sum").alias("_prof"),
+    )
+    return g.select(
+        "segment",
+        "market",
+        "orders",
+        _money(F.col("_rev")).alias("revenue"),
+        _money(F.col("_prof")).alias("profit"),
+        ratio_half_up(F.col("_prof") * F.lit(100), F.col("_rev"), 2, 2, 2).alias("margin_pct"),
+    ).orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("market"))

@@ -264,3 +264,25 @@ SELECT p.category_name, CAST(count(DISTINCT oi.order_id) AS DOUBLE) AS orders_es
 FROM order_items oi JOIN products p ON oi.product_id = p.product_id
 GROUP BY p.category_name ORDER BY 1 ASC NULLS LAST
 """
+
+DELIVERY_STATUS_BY_MODE = f"""
+WITH g AS (SELECT shipping_mode, delivery_status, count(*) AS total_orders
+           FROM sales_orders GROUP BY 1, 2),
+m AS (SELECT shipping_mode, sum(total_orders) AS n FROM g GROUP BY 1)
+SELECT g.shipping_mode, g.delivery_status, g.total_orders,
+       {half_up('CAST(g.total_orders AS HUGEINT) * 100', 'CAST(m.n AS HUGEINT)')} AS pct_of_mode
+FROM g JOIN m ON g.shipping_mode IS NOT DISTINCT FROM m.shipping_mode
+"""
+
+SEGMENT_MARKET_REVENUE = f"""
+WITH g AS (
+  SELECT c.segment, o.market, count(DISTINCT o.order_id) AS orders,
+         sum(oi.sales) AS rev, sum(oi.benefit_per_order) AS prof
+  FROM customers c JOIN sales_orders o ON c.customer_id = o.customer_id
+  JOIN order_items oi ON o.order_id = oi.order_id
+  GROUP BY c.segment, o.market)
+SELECT segment, market, orders, CAST(rev AS DECIMAL(22,2)) AS revenue,
+       CAST(prof AS DECIMAL(22,2)) AS profit,
+       {half_up(scaled('prof', 2) + ' * 100', scaled('rev', 2))} AS margin_pct
+FROM g
+"""

@@ -82,6 +82,9 @@ CASES = [
     (dq.load_order_items, dq_sql.LOAD_ORDER_ITEMS),
     (dq.quality_rejects, dq_sql.QUALITY_REJECTS),
     (rfr.result_csv_export, rfr_sql.RESULT_CSV_EXPORT),
+    (orq.delivery_status_by_mode, orq_sql.DELIVERY_STATUS_BY_MODE),
+    (orq.segment_market_revenue, orq_sql.SEGMENT_MARKET_REVENUE),
+    (exj.late_delivery_by_payment_type, exj_sql.LATE_DELIVERY_BY_PAYMENT_TYPE),
 ]
 
 DATASETS = ["sf0.01", "odd"]
