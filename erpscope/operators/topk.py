@@ -22,9 +22,11 @@ def top_k_per_group(
 
     A hot group would land in one window task, so each row first competes
     within a salted sub-group: only the k best rows of every (group, salt)
-    survive, then the final ranking sees at most k rows per salt.
+    survive, then the final ranking sees at most k rows per salt. There are
+    as many salts as shuffle partitions, so a group holding a third of all
+    rows is still spread over every task.
     """
-    salts = 64
+    salts = max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = df.withColumn("_salt", F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % salts)
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
     pre = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k)

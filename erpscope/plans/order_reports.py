@@ -69,15 +69,18 @@ def _open_late(orders: DataFrame) -> DataFrame:
     )
 
 
-def mean_order_value(items: DataFrame) -> DataFrame:
+def mean_order_value(per_order: DataFrame) -> DataFrame:
     """One row: sum and count of per-order sales sums over all lines.
 
-    The mean order value is ``value_sum / value_n``; callers compare
-    ``x * value_n > value_sum`` to decide "above the mean" exactly.
+    Takes the result of ``order_line_totals`` over all lines (the null
+    order_id is one group), so the plan shares that aggregate's shuffle with
+    the report that joins it. The mean order value is ``value_sum / value_n``;
+    callers compare ``x * value_n > value_sum`` to decide "above the mean"
+    exactly.
     """
-    per_order = items.groupBy("order_id").agg(F.sum("sales").alias("v"))
     return per_order.agg(
-        F.sum("v").alias("value_sum"), F.count("v").cast("decimal(20,0)").alias("value_n")
+        F.sum("sales_sum").alias("value_sum"),
+        F.count("sales_sum").cast("decimal(20,0)").alias("value_n"),
     )
 
 
@@ -139,9 +142,7 @@ def top_customers_by_spend(spark: SparkSession, source, n: int = 10) -> DataFram
     customers, so the largest table never travels with customer columns.
     """
     t = as_tables(spark, source)
-    per_order = order_line_totals(t.order_items.select("order_id", "quantity", "sales",
-                                                       "order_item_total", "benefit_per_order",
-                                                       "discount_rate"))
+    per_order = order_line_totals(t.order_items)
     orders = t.sales_orders.select("order_id", "customer_id")
     cust = t.customers.select("customer_id", "fname", "lname", "segment", "country")
     joined = orders.join(per_order, "order_id").join(cust, "customer_id")
@@ -319,7 +320,7 @@ def high_value_late_orders(spark: SparkSession, source, n: int = 20) -> DataFram
         .groupBy(*keys)
         .agg(F.round(F.sum("sales_sum"), 2).cast(MONEY).alias("order_value"))
     )
-    threshold = F.broadcast(mean_order_value(t.order_items.select("order_id", "sales")))
+    threshold = F.broadcast(mean_order_value(per_order))
     above = g.crossJoin(threshold).filter(
         F.col("order_value").cast(DecimalType(22, 2)) * F.col("value_n").cast(DecimalType(15, 0))
         > F.col("value_sum")
@@ -384,9 +385,10 @@ def monthly_late_rate_by_mode(spark: SparkSession, source) -> DataFrame:
 def late_open_orders_worklist(spark: SparkSession, source) -> DataFrame:
     """Every open order at risk of late delivery with its value and line count."""
     t = as_tables(spark, source)
-    per_order = order_line_totals(t.order_items.select("order_id", "quantity", "sales",
-                                                       "order_item_total", "benefit_per_order",
-                                                       "discount_rate"))
+    return _worklist(t, order_line_totals(t.order_items))
+
+
+def _worklist(t: Tables, per_order: DataFrame) -> DataFrame:
     o = _open_late(t.sales_orders).select(
         "order_id", "order_status", "shipping_mode", "market", "order_date"
     )
@@ -404,8 +406,9 @@ def late_open_orders_worklist(spark: SparkSession, source) -> DataFrame:
 def high_value_late_orders_by_market(spark: SparkSession, source, n: int = 20) -> DataFrame:
     """Per market, the n most valuable open late-risk orders above the mean order value."""
     t = as_tables(spark, source)
-    work = late_open_orders_worklist(spark, t)
-    threshold = F.broadcast(mean_order_value(t.order_items.select("order_id", "sales")))
+    per_order = order_line_totals(t.order_items)
+    work = _worklist(t, per_order)
+    threshold = F.broadcast(mean_order_value(per_order))
     above = (
         work.withColumn("order_value", F.round("order_value", 2).cast(MONEY))
         .crossJoin(threshold)
