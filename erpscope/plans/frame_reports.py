@@ -438,3 +438,31 @@ def concentration_summary_of(frame: DataFrame) -> DataFrame:
 def concentration_summary(spark: SparkSession, source, **flt) -> DataFrame:
     """Revenue share of the top fifth of customers, repeat share, orders per customer."""
     return concentration_summary_of(_scope(spark, source, **flt))
+
+
+# ------------------------------------------------------------ display formats
+
+
+def kpi_display_of(kpi: DataFrame) -> DataFrame:
+    """Headline measures as display text next to their numbers.
+
+    Revenue and profit in millions of dollars with two decimals ($6.90M),
+    orders and customers in thousands with none (66K), the late share and
+    transit days with one decimal. The numeric columns stay numeric.
+    """
+    return kpi.select(
+        "*",
+        F.format_string("$%.2fM", F.col("revenue") / 1e6).alias("revenue_text"),
+        F.format_string("$%.2fM", F.col("profit") / 1e6).alias("profit_text"),
+        F.format_string("%.0fK", F.col("orders") / 1e3).alias("orders_text"),
+        F.format_string("%.0fK", F.col("customers") / 1e3).alias("customers_text"),
+        F.format_string("%.1f%%", F.col("late_pct")).alias("late_pct_text"),
+        F.format_string("%.1f days", F.col("avg_actual_days")).alias("actual_days_text"),
+        F.format_string("%.1f days", F.col("avg_scheduled_days")).alias("scheduled_days_text"),
+        F.format_string("%+.1f days", F.col("gap_days")).alias("gap_text"),
+    )
+
+
+def kpi_display(spark: SparkSession, source, **flt) -> DataFrame:
+    """Headline measures of the scope with display text for report cards."""
+    return kpi_display_of(kpi_summary_of(_scope(spark, source, **flt)))

@@ -157,3 +157,10 @@ def test_repeated_parent_rows_multiply_lines(spark):
     assert frm.wide_frame(spark, t).count() == 4
     spend = orq.top_customers_by_spend(spark, t).collect()[0]
     assert spend.lifetime_spend == d("40.00")
+
+
+def test_kpi_display_text(spark):
+    items = [_item(i, i, sales="1500000.00") for i in range(1, 5)]
+    t = tables(spark, PRODUCTS, CUSTOMERS, [_order(i) for i in range(1, 5)], items)
+    row = frr.kpi_display(spark, t).collect()[0]
+    assert row.revenue_text == "$6.00M" and row.late_pct_text == "100.0%" and row.gap_text == "+1.0 days"
