@@ -23,3 +23,15 @@ def test_round_trip_keeps_blanks_quotes_and_text(spark, scratch):
     text = open(os.path.join(scratch, "p", files[0]), encoding="utf-8").read()
     assert text.splitlines()[0] == ",".join(f.name for f in schemas.PRODUCTS.fields)
     assert '"He said ""hi"", ok"' in text
+
+
+def test_loss_lines_export_reads_back(spark, scratch):
+    from erpscope.plans.order_reports import loss_lines
+    from erpscope.plans.refresh import loss_lines_export
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.001")
+    back = loss_lines_export(spark, base, os.path.join(scratch, "loss"))
+    want = loss_lines(spark, base)
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
