@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, version: list[str], columns: list[str]) -> DataFrame:
     """Per non-null ``key``, the row with the greatest ``version`` tuple.
 
-    Implemented as ``max(struct(version..., columns...))`` in a hash
-    aggregate: partial maxima are taken before the shuffle, so a key that holds
-    a large share of the rows costs one row per task, not one task. Rows tied
+    Implemented as ``max(struct(version..., columns...))``: Spark takes a
+    partial maximum in every task before the shuffle (a sort-based aggregate,
+    as the buffer is a struct), so a key that holds a large share of the rows
+    costs one row per task, not one task. Rows tied
     on the whole version tuple must be identical (the extract promises that
     for repeated landings); the struct order then still picks one value.
     """
