@@ -64,3 +64,21 @@ def test_stratified_split_quotas(spark):
     assert test.count() == 26
     assert sorted(r.order_item_id for r in split_of(df.repartition(5)).filter("split = 'test'").collect()) == \
         sorted(r.order_item_id for r in test.collect())
+
+
+def test_approximate_distinct_counts_are_within_five_percent(spark):
+    from erpscope.plans import order_reports as orq
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.01")
+    est = {r.market: r.customers_est for r in orq.approx_distinct_customers_by_market(spark, base).collect()}
+    exact = {r.market: r.n for r in orq.as_tables(spark, base).sales_orders.groupBy("market")
+             .agg(F.count_distinct("customer_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    est_c = {r.category_name: r.orders_est for r in orq.approx_distinct_orders_by_category(spark, base).collect()}
+    t = orq.as_tables(spark, base)
+    exact_c = {r.category_name: r.n for r in t.order_items.join(t.products, "product_id")
+               .groupBy("category_name").agg(F.count_distinct("order_id").alias("n")).collect()}
+    assert set(est_c) == set(exact_c)
+    assert all(abs(est_c[k] - exact_c[k]) <= 0.05 * exact_c[k] for k in exact_c)
