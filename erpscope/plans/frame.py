@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope.functions.dates import day_start, ntz_literal
-from erpscope.operators.joins import bounded_broadcast
+from erpscope.operators.joins import broadcast_table
 from erpscope.sources.tables import Tables, as_tables
 
 ITEM_COLS = [
@@ -55,7 +55,7 @@ def build_wide(t: Tables) -> DataFrame:
         orders["customer_id"] == F.col("_cid"),
         "left",
     ).drop("_cid")
-    products = bounded_broadcast(t.products)
+    products = broadcast_table(t, "products", t.products)
     wide = (
         t.order_items.join(order_cust, "order_id", "left")
         .join(products, "product_id", "left")
@@ -99,8 +99,14 @@ def latest_frame_order_date(t: Tables):
 
     Probes the newest orders first with a broadcast join against the line
     scan (no shuffle); only if none of them has a line does it run the full
-    join. Returns a Python datetime or None.
+    join. Returns a Python datetime or None; remembered per session and input
+    files.
     """
+    return t.fact("latest_frame_order_date", ["sales_orders", "order_items"],
+                  lambda: _latest_frame_order_date(t))
+
+
+def _latest_frame_order_date(t: Tables):
     newest = (
         t.sales_orders.filter(F.col("order_date").isNotNull())
         .select("order_id", "order_date")

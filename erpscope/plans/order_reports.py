@@ -26,7 +26,7 @@ from erpscope.functions.bands import band_no
 from erpscope.functions.dates import month_key
 from erpscope.functions.numbers import mean_double, mean_half_up, pct_half_up, ratio_half_up
 from erpscope.functions.text import full_name
-from erpscope.operators.joins import bounded_broadcast
+from erpscope.operators.joins import broadcast_table
 from erpscope.operators.topk import top_k, top_k_per_group
 from erpscope.sources.tables import Tables, as_tables
 
@@ -36,7 +36,7 @@ CLOSED_STATUSES = ["CANCELED", "SUSPECTED_FRAUD"]
 
 
 def _products(t: Tables, *cols: str) -> DataFrame:
-    return bounded_broadcast(t.products.select("product_id", *cols))
+    return broadcast_table(t, "products", t.products.select("product_id", *cols))
 
 
 def _money(c: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope import schemas
-from erpscope.operators.joins import bounded_broadcast
+from erpscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits
 from erpscope.sources.tables import Tables, as_tables
 
 PK_NULL = "pk_null"
@@ -155,7 +155,9 @@ def _loads(t: Tables) -> dict[str, _Load]:
     acc_c = customers.accepted().select("customer_id")
     orders = _Load("sales_orders", t.sales_orders, [("customer_id", acc_c)])
     acc_o = orders.accepted().select("order_id")
-    acc_p = bounded_broadcast(products.accepted().select("product_id"))
+    # Accepted products are a subset of the products table: its bound holds.
+    small = t.fact(f"fits:products:{DEFAULT_BROADCAST_ROWS}", ["products"], lambda: fits(t.products))
+    acc_p = bounded_broadcast(products.accepted().select("product_id"), known_small=small)
     items = _Load("order_items", t.order_items, [("order_id", acc_o), ("product_id", acc_p)])
     return {"customers": customers, "products": products, "sales_orders": orders, "order_items": items}
 

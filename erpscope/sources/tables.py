@@ -16,28 +16,65 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Small facts derived from input files (a row-count bound, a latest date),
+# remembered per session and keyed by the files' size and modification time.
+_FACTS: dict[tuple, object] = {}
+
+
+def _file_stamp(path: str):
+    """(path, size, mtime) of every file under a local path; None if not local."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    path = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return ((path, st.st_size, st.st_mtime_ns),)
+    if os.path.isdir(path):
+        out = []
+        for root, _, files in os.walk(path):
+            for f in sorted(files):
+                st = os.stat(os.path.join(root, f))
+                out.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
+        return tuple(out)
+    return None
+
+
+def _file_schema(spark: SparkSession, path: str, name: str):
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as err:
+        raise FileNotFoundError(f"input table {name!r} not found at {path}: {err}") from err
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table as Parquet with its declared column types.
 
-    Columns are selected and cast to the declared schema so a file written
-    with a wider type still yields the declared one. A missing input raises an
-    error that names the table and path.
+    The file's own schema is checked once per session and file (every
+    declared column must be present); the scan then uses the declared schema
+    directly, so no schema inference runs per query. A file written with
+    other column types is read as written and cast to the declared types. A
+    missing input raises an error that names the table and path.
     """
     schema = schemas.TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as err:
-        raise FileNotFoundError(f"input table {name!r} not found at {path}: {err}") from err
-    cols = []
+    stamp = _file_stamp(path)
+    if stamp == ():
+        raise FileNotFoundError(f"input table {name!r} not found at {path}")
+    if stamp is None:
+        found = _file_schema(spark, path, name)
+    else:
+        key = (id(spark), "schema", stamp)
+        if key not in _FACTS:
+            _FACTS[key] = _file_schema(spark, path, name)
+        found = _FACTS[key]
+    names = {f.name: f.dataType for f in found.fields}
     for f in schema.fields:
-        if f.name not in df.columns:
+        if f.name not in names:
             raise ValueError(f"table {name!r} at {path} lacks column {f.name!r}")
-        c = F.col(f.name)
-        if df.schema[f.name].dataType != f.dataType:
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    if all(names[f.name] == f.dataType for f in schema.fields):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table_csv(
@@ -79,6 +116,22 @@ class Tables:
     base_dir: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    def fact(self, name: str, tables: list[str], compute):
+        """``compute()`` once per session and unchanged input files.
+
+        Facts over frames given directly (not read from a folder) or over
+        non-local storage are computed every time.
+        """
+        if self.base_dir is None:
+            return compute()
+        stamps = [_file_stamp(table_path(self.base_dir, t)) for t in tables]
+        if any(s is None for s in stamps):
+            return compute()
+        key = (id(self.spark), name, tuple(stamps))
+        if key not in _FACTS:
+            _FACTS[key] = compute()
+        return _FACTS[key]
+
     def get(self, name: str) -> DataFrame:
         if name not in self.frames:
             if self.base_dir is None:

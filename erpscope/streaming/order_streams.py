@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from erpscope import schemas
 from erpscope.functions.dates import month_key
 from erpscope.functions.numbers import exact_ratio, pct_half_up, ratio_half_up
-from erpscope.operators.joins import bounded_broadcast
-from erpscope.sources.tables import read_table, table_path
+from erpscope.operators.joins import broadcast_table
+from erpscope.sources.tables import Tables, read_table, table_path
 from erpscope.streaming.io import (
     job_dir, latest_snapshot, read_stream, run_append_files, run_snapshot,
 )
@@ -120,7 +120,8 @@ def kpi_summary_stream(
     """
     orders = read_table(spark, source, "sales_orders")
     customers = read_table(spark, source, "customers").select(F.col("customer_id").alias("_cid"))
-    products = bounded_broadcast(read_table(spark, source, "products").select("product_id"))
+    t = Tables(spark, source)
+    products = broadcast_table(t, "products", t.products.select("product_id"))
     order_cust = (
         orders.select("order_id", "customer_id", "order_date", "market", "shipping_mode",
                       "late_delivery_risk", "days_for_shipping_real", "days_for_shipment_scheduled")
