@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if stamp is None:
         found = _file_schema(spark, path, name)
     else:
-        key = (id(spark), "schema", stamp)
+        key = (spark.sparkContext.applicationId, "schema", stamp)
         if key not in _FACTS:
             _FACTS[key] = _file_schema(spark, path, name)
         found = _FACTS[key]
@@ -127,7 +127,7 @@ class Tables:
         stamps = [_file_stamp(table_path(self.base_dir, t)) for t in tables]
         if any(s is None for s in stamps):
             return compute()
-        key = (id(self.spark), name, tuple(stamps))
+        key = (self.spark.sparkContext.applicationId, name, tuple(stamps))
         if key not in _FACTS:
             _FACTS[key] = compute()
         return _FACTS[key]

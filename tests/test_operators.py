@@ -82,3 +82,29 @@ def test_approximate_distinct_counts_are_within_five_percent(spark):
                .groupBy("category_name").agg(F.count_distinct("order_id").alias("n")).collect()}
     assert set(est_c) == set(exact_c)
     assert all(abs(est_c[k] - exact_c[k]) <= 0.05 * exact_c[k] for k in exact_c)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 4), st.integers(0, 3), st.integers(0, 50), st.text(max_size=3)),
+        min_size=1, max_size=80,
+    ),
+    parts=st.integers(1, 6),
+)
+def test_newest_row_per_key_matches_brute_force(spark, rows, parts):
+    from erpscope.operators.survivor import latest_per_key
+
+    # Rows tied on the whole version carry equal values, as repeated landings do.
+    by_version = {}
+    fixed = []
+    for k, ver, seq, txt in rows:
+        txt = by_version.setdefault((k, ver, seq), txt)
+        fixed.append((k, ver, seq, txt))
+    df = spark.createDataFrame(fixed, "k long, ver long, seq long, txt string").repartition(parts)
+    got = {r.k: (r.ver, r.seq, r.txt) for r in latest_per_key(df, "k", ["ver", "seq"], ["ver", "seq", "txt"]).collect()}
+    want = {}
+    for k, ver, seq, txt in fixed:
+        if k not in want or (ver, seq) > want[k][:2]:
+            want[k] = (ver, seq, txt)
+    assert got == want
