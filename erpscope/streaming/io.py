@@ -28,6 +28,10 @@ from pyspark.sql.types import StructType
 
 from erpscope.session import checkpoint_dir
 
+# State partitions of aggregates whose keys are a small fixed domain
+# (shipping modes, calendar months, order days).
+SMALL_STATE_PARTITIONS = 8
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can read: a folder, or a one-file glob for a single file."""
@@ -78,19 +82,46 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     )
 
 
-def run_snapshot(stream_df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def growing_state_partitions(spark: SparkSession) -> int:
+    """State partitions for state that grows with the data: one per core of the cluster."""
+    return max(SMALL_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query with its own number of state partitions.
+
+    A stateful query fixes its shuffle partition count at its first start
+    (restarts reuse the count stored in the checkpoint). Aggregates with a
+    handful of keys need only a few state partitions; deduplication state
+    that grows with the data gets one partition per core of the cluster
+    unless the caller passes a count.
+    """
+    if state_partitions is None:
+        state_partitions = growing_state_partitions(spark)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_snapshot(
+    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Run a complete-mode aggregate until all available input is processed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, batch_id)
 
-    q = (
+    writer = (
         stream_df.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    q = _start(writer, stream_df.sparkSession, state_partitions)
     q.awaitTermination()
     return q
 
@@ -130,15 +161,17 @@ def read_changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*[done[b] for b in sorted(done)])
 
 
-def run_append_files(stream_df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def run_append_files(
+    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append rows to a Parquet file sink (exactly-once through its metadata log)."""
-    q = (
+    writer = (
         stream_df.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    q = _start(writer, stream_df.sparkSession, state_partitions)
     q.awaitTermination()
     return q

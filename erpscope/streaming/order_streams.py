@@ -20,7 +20,7 @@ from erpscope.functions.numbers import exact_ratio, pct_half_up, ratio_half_up
 from erpscope.operators.joins import broadcast_table
 from erpscope.sources.tables import Tables, read_table, table_path
 from erpscope.streaming.io import (
-    job_dir, latest_snapshot, read_stream, run_append_files, run_snapshot,
+    SMALL_STATE_PARTITIONS, job_dir, latest_snapshot, read_stream, run_append_files, run_snapshot,
 )
 
 
@@ -48,7 +48,7 @@ def monthly_order_volume_stream(
     distinct = src.dropDuplicates(["order_month", "order_id"]).groupBy("order_month").agg(
         F.count(F.lit(1)).alias("total_orders")
     )
-    run_snapshot(rows, os.path.join(work, "rows"), os.path.join(work, "ckpt-rows"))
+    run_snapshot(rows, os.path.join(work, "rows"), os.path.join(work, "ckpt-rows"), SMALL_STATE_PARTITIONS)
     run_snapshot(distinct, os.path.join(work, "orders"), os.path.join(work, "ckpt-orders"))
     a = latest_snapshot(spark, os.path.join(work, "rows"),
                         T.StructType.fromDDL("order_month string, rows bigint, late bigint"))
@@ -83,7 +83,7 @@ def late_rate_by_mode_stream(
         F.sum(real - sched).alias("delay_sum"),
         F.count(real - sched).alias("delay_n"),
     )
-    run_snapshot(agg, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    run_snapshot(agg, os.path.join(work, "out"), os.path.join(work, "ckpt"), SMALL_STATE_PARTITIONS)
     snap = latest_snapshot(
         spark, os.path.join(work, "out"),
         T.StructType.fromDDL("shipping_mode string, total_orders bigint, late_orders bigint, "
@@ -152,7 +152,8 @@ def kpi_summary_stream(
     ids = enriched.filter(F.col("known") & F.col("day").isNotNull()).select(
         "order_id", "customer_id", *keys
     ).dropDuplicates(["order_id", "customer_id", *keys])
-    run_snapshot(additive, os.path.join(work, "additive"), os.path.join(work, "ckpt-additive"))
+    run_snapshot(additive, os.path.join(work, "additive"), os.path.join(work, "ckpt-additive"),
+                 SMALL_STATE_PARTITIONS)
     run_append_files(ids, os.path.join(work, "ids"), os.path.join(work, "ckpt-ids"))
     add = latest_snapshot(spark, os.path.join(work, "additive"))
     idt = spark.read.parquet(os.path.join(work, "ids"))
