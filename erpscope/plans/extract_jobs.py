@@ -260,3 +260,50 @@ def late_delivery_by_payment_type(spark: SparkSession, source) -> DataFrame:
         F.round(F.col("late_orders").cast(DecimalType(24, 0)) * 100 / F.col("orders"), 2)
         .cast("double").alias("late_pct"),
     ).orderBy(F.asc_nulls_last("payment_type"))
+
+
+# ------------------------------------------------------------------ table jobs
+
+
+def _write_all(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each frame to ``<out_dir>/<name>.parquet`` (new folders only) and count it."""
+    import os
+
+    counts = []
+    for name, df in frames.items():
+        path = os.path.join(out_dir, f"{name}.parquet")
+        df.write.mode("errorifexists").parquet(path)
+        counts.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name string, path string, n_rows bigint")
+
+
+def write_normalised_tables(spark: SparkSession, source, out_dir: str) -> DataFrame:
+    """Write the extract's quarantine and its four normalised tables to ``out_dir``.
+
+    The quarantine and the good lines are derived from one read of the
+    extract; each table is one aggregate on its key.
+    """
+    raw = _raw(spark, source)
+    good = good_lines(raw)
+    return _write_all(spark, {
+        "quarantine": extract_quarantine_of(raw),
+        "customers": normalise_customers_of(good),
+        "products": normalise_products_of(good),
+        "sales_orders": normalise_orders_of(good),
+        "order_items": normalise_order_items_of(good),
+    }, out_dir)
+
+
+def write_merged_tables(spark: SparkSession, source, out_dir: str) -> DataFrame:
+    """Write customers, sales_orders and order_items with the extract upserted.
+
+    The merge is idempotent by key: running it again on its own output with
+    the same extract writes the same tables, so a restarted run applies the
+    extract once.
+    """
+    t = as_tables(spark, source)
+    return _write_all(spark, {
+        "customers": merge_customers(spark, t),
+        "sales_orders": merge_orders(spark, t),
+        "order_items": merge_order_items(spark, t),
+    }, out_dir)

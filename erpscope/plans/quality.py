@@ -190,3 +190,17 @@ def quality_rejects(spark: SparkSession, source) -> DataFrame:
         r = loads[name].rejects()
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def write_typed_tables(spark: SparkSession, source, out_dir: str) -> DataFrame:
+    """Write the four accepted tables and the reject quarantine to ``out_dir``."""
+    from erpscope.plans.extract_jobs import _write_all
+
+    loads = _loads(as_tables(spark, source))
+    frames = {name: loads[name].accepted() for name in REPORT_TABLES}
+    rejects = None
+    for name in REPORT_TABLES:
+        r = loads[name].rejects()
+        rejects = r if rejects is None else rejects.unionByName(r)
+    frames["quality_rejects"] = rejects
+    return _write_all(spark, frames, out_dir)

@@ -100,3 +100,21 @@ def test_loads_reject_each_rule_once(spark):
     assert report[("customers", "pk_duplicate", "customer_id")] == 2
     assert report[("order_items", "fk_orphan", "product_id")] == 1
     assert report[("sales_orders", "fk_orphan", "customer_id")] == 0
+
+
+def test_table_jobs_write_new_folders(spark, scratch):
+    import os
+
+    import pytest
+
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.001")
+    n = {r.table_name: r.n_rows for r in exj.write_normalised_tables(spark, base, os.path.join(scratch, "n")).collect()}
+    assert n["sales_orders"] == exj.normalise_orders(spark, base).count()
+    m = {r.table_name: r.n_rows for r in exj.write_merged_tables(spark, base, os.path.join(scratch, "m")).collect()}
+    assert m["order_items"] == exj.merge_order_items(spark, base).count()
+    q = {r.table_name: r.n_rows for r in dq.write_typed_tables(spark, base, os.path.join(scratch, "q")).collect()}
+    assert q["customers"] == dq.load_customers(spark, base).count()
+    with pytest.raises(Exception):
+        exj.write_normalised_tables(spark, base, os.path.join(scratch, "n"))  # never overwrites
