@@ -115,9 +115,7 @@ class _Load:
             F.array(*[F.when(p, F.lit(r)) for r, p in flags]), lambda x: x.isNotNull()
         )
         self.flagged = rows.withColumn("_rules", F.array_distinct(rules))
-
-    def per_key(self) -> DataFrame:
-        return (
+        self._per_key = (
             self.flagged.filter(F.col(self.key).isNotNull())
             .groupBy(self.key)
             .agg(
@@ -127,6 +125,10 @@ class _Load:
             )
         )
 
+    def per_key(self) -> DataFrame:
+        """Per non-null key: distinct row count, any broken row rule, one row."""
+        return self._per_key
+
     def accepted(self) -> DataFrame:
         pk = self.per_key()
         good = pk.filter((F.col("_versions") == 1) & ~F.col("_bad"))
