@@ -58,3 +58,13 @@ def rank_with_running_sum(
         .withColumn(running_col, F.col("_off_s") + F.sum(value_col).over(running))
         .drop("_part", "_off_n", "_off_s")
     )
+
+
+def rank_rows(
+    df: DataFrame, order: list[Column], rank_col: str = "rank_no", partitions: int | None = None
+) -> DataFrame:
+    """Add a 1-based rank in ``order`` (a total order) without a single-task window."""
+    ranked = rank_with_running_sum(
+        df.withColumn("_one", F.lit(1)), "_one", order, rank_col, "_cum", partitions
+    )
+    return ranked.drop("_one", "_cum", "_n", "_total")

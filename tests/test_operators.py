@@ -108,3 +108,19 @@ def test_newest_row_per_key_matches_brute_force(spark, rows, parts):
         if k not in want or (ver, seq) > want[k][:2]:
             want[k] = (ver, seq, txt)
     assert got == want
+
+
+def test_distributed_paths_equal_one_task_paths(spark, monkeypatch):
+    from erpscope.plans import late_model as mdl
+
+    df = spark.range(3000).select(F.col("id").alias("order_item_id"),
+                                  (F.col("id") % 3 == 0).cast("int").alias("late_delivery_risk"))
+    small = sorted(r.order_item_id for r in seeded_sample(df, 700, 42).collect())
+    split_small = sorted((r.order_item_id, r.split) for r in split_of(df).collect())
+    scored = df.select("order_item_id", "late_delivery_risk",
+                       ((F.col("order_item_id") * 7919) % 101 / 100.0).alias("probability"))
+    auc_small = mdl.auc_of(scored).first()[0]
+    monkeypatch.setattr(mdl, "ONE_TASK_ROWS", 10)
+    assert sorted(r.order_item_id for r in mdl.seeded_sample(df, 700, 42).collect()) == small
+    assert sorted((r.order_item_id, r.split) for r in mdl.split_of(df).collect()) == split_small
+    assert mdl.auc_of(scored, bounded=False).first()[0] == auc_small
