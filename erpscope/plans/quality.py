@@ -15,6 +15,7 @@ before any shuffle, and only those reduced rows take part in joins.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +130,15 @@ class _Load:
         """Per non-null key: distinct row count, any broken row rule, one row."""
         return self._per_key
 
+    def persist(self) -> None:
+        """Keep the flagged rows and per-key state while several outputs use them."""
+        self.flagged = self.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        self._per_key = self._per_key.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unpersist(self) -> None:
+        self._per_key.unpersist()
+        self.flagged.unpersist()
+
     def accepted(self) -> DataFrame:
         pk = self.per_key()
         good = pk.filter((F.col("_versions") == 1) & ~F.col("_bad"))
@@ -151,16 +161,28 @@ class _Load:
         )
 
 
-def _loads(t: Tables) -> dict[str, _Load]:
+def _loads(t: Tables, persist: bool = False) -> dict[str, _Load]:
+    """The four loads; ``persist`` keeps each load's state for multi-output jobs.
+
+    Parents are built first so a persisted parent feeds its children's
+    reference checks instead of being recomputed for them.
+    """
     customers = _Load("customers", t.customers, [])
     products = _Load("products", t.products, [])
+    if persist:
+        customers.persist()
+        products.persist()
     acc_c = customers.accepted().select("customer_id")
     orders = _Load("sales_orders", t.sales_orders, [("customer_id", acc_c)])
+    if persist:
+        orders.persist()
     acc_o = orders.accepted().select("order_id")
     # Accepted products are a subset of the products table: its bound holds.
     small = t.fact(f"fits:products:{DEFAULT_BROADCAST_ROWS}", ["products"], lambda: fits(t.products))
     acc_p = bounded_broadcast(products.accepted().select("product_id"), known_small=small)
     items = _Load("order_items", t.order_items, [("order_id", acc_o), ("product_id", acc_p)])
+    if persist:
+        items.persist()
     return {"customers": customers, "products": products, "sales_orders": orders, "order_items": items}
 
 
@@ -198,11 +220,15 @@ def write_typed_tables(spark: SparkSession, source, out_dir: str) -> DataFrame:
     """Write the four accepted tables and the reject quarantine to ``out_dir``."""
     from erpscope.plans.extract_jobs import _write_all
 
-    loads = _loads(as_tables(spark, source))
-    frames = {name: loads[name].accepted() for name in REPORT_TABLES}
-    rejects = None
-    for name in REPORT_TABLES:
-        r = loads[name].rejects()
-        rejects = r if rejects is None else rejects.unionByName(r)
-    frames["quality_rejects"] = rejects
-    return _write_all(spark, frames, out_dir)
+    loads = _loads(as_tables(spark, source), persist=True)
+    try:
+        frames = {name: loads[name].accepted() for name in REPORT_TABLES}
+        rejects = None
+        for name in REPORT_TABLES:
+            r = loads[name].rejects()
+            rejects = r if rejects is None else rejects.unionByName(r)
+        frames["quality_rejects"] = rejects
+        return _write_all(spark, frames, out_dir)
+    finally:
+        for load in loads.values():
+            load.unpersist()

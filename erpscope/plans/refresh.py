@@ -155,13 +155,15 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     }
     merged_paths = {name: save("merged", name, df) for name, df in merged.items()}
     merged_t = Tables.of(spark, **{n: spark.read.parquet(p) for n, p in merged_paths.items()})
-    loads = dq._loads(merged_t)
+    loads = dq._loads(merged_t, persist=True)
     loaded_paths = {name: save("tables", name, loads[name].accepted()) for name in TABLES}
     rejects = None
     for name in TABLES:
         r = loads[name].rejects()
         rejects = r if rejects is None else rejects.unionByName(r)
     save("tables", "quality_rejects", rejects)
+    for load in loads.values():
+        load.unpersist()
     tables = Tables.of(spark, **{
         n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in loaded_paths.items()
     })
