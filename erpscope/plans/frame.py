@@ -151,13 +151,24 @@ class EmptyScopeError(ValueError):
     """Raised when the filters keep no rows."""
 
 
+def scope_is_empty(t: Tables, pred: Column) -> bool:
+    """True when no frame row passes ``pred`` (a predicate on order columns).
+
+    A frame row exists exactly when some line's order passes, so the test is
+    a semi join of the passing orders' ids with the lines' order ids: two
+    narrow columns instead of the whole frame.
+    """
+    passing = t.sales_orders.filter(pred).select("order_id")
+    return passing.join(t.order_items.select("order_id"), "order_id", "left_semi").isEmpty()
+
+
 def scoped_frame(t: Tables, flt: FrameFilter | None = None, check_empty: bool = True) -> DataFrame:
     """The filtered frame; raises EmptyScopeError when nothing matches."""
     flt = flt or FrameFilter()
-    df = build_wide(t).filter(scope_predicate(t, flt))
-    if check_empty and df.isEmpty():
+    pred = scope_predicate(t, flt)
+    if check_empty and scope_is_empty(t, pred):
         raise EmptyScopeError("no records match the current filters")
-    return df
+    return build_wide(t).filter(pred)
 
 
 def filtered_frame(
