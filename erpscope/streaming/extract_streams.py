@@ -47,8 +47,15 @@ def _change_schema(table_schema: T.StructType) -> T.StructType:
     return T.StructType(table_schema.fields + T.StructType.fromDDL(_VERSION_FIELDS).fields)
 
 
-def run_extract_changes(spark: SparkSession, extract: str, work: str, max_files: int | None = None) -> None:
-    """Process all available extract lines into quarantine and per-table change logs."""
+def run_extract_changes(
+    spark: SparkSession, extract: str, work: str, max_files: int | None = None, every: str | None = None
+) -> list:
+    """Process extract lines into quarantine and per-table change logs.
+
+    Without ``every`` all available lines are processed and the call returns
+    when done; with ``every`` (e.g. "5 minutes") the four queries keep
+    running on that trigger and are returned.
+    """
     raw = read_stream(spark, extract, schemas.RAW_SUPPLY_LINES, max_files)
 
     def to_rows_for(table):
@@ -59,11 +66,14 @@ def run_extract_changes(spark: SparkSession, extract: str, work: str, max_files:
 
         return to_rows
 
-    for table in _TARGETS:
+    queries = [
         run_changes(raw, to_rows_for(table), os.path.join(work, table),
-                    os.path.join(work, f"ckpt-{table}"))
-    run_changes(raw, ex.extract_quarantine_of, os.path.join(work, "quarantine"),
-                os.path.join(work, "ckpt-quarantine"))
+                    os.path.join(work, f"ckpt-{table}"), every)
+        for table in _TARGETS
+    ]
+    queries.append(run_changes(raw, ex.extract_quarantine_of, os.path.join(work, "quarantine"),
+                               os.path.join(work, "ckpt-quarantine"), every))
+    return queries
 
 
 def current_rows(spark: SparkSession, work: str, table: str) -> DataFrame:

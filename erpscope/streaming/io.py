@@ -107,23 +107,37 @@ def _start(writer, spark: SparkSession, state_partitions: int | None) -> Streami
         spark.conf.set(key, before)
 
 
+def _trigger(writer, every: str | None):
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
+def _finish(q: StreamingQuery, every: str | None) -> StreamingQuery:
+    """Wait for a catch-up run; leave a continuously triggered query running."""
+    if every is None:
+        q.awaitTermination()
+    return q
+
+
 def run_snapshot(
-    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Run a complete-mode aggregate until all available input is processed."""
+    """Run a complete-mode aggregate.
+
+    Without ``every`` all available input is processed and the call returns
+    when done; with ``every`` (e.g. "1 minute") the query keeps running on
+    that trigger and is returned to the caller.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, batch_id)
 
-    writer = (
-        stream_df.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+    writer = _trigger(
+        stream_df.writeStream.outputMode("complete").foreachBatch(write)
+        .option("checkpointLocation", checkpoint),
+        every,
     )
-    q = _start(writer, stream_df.sparkSession, state_partitions)
-    q.awaitTermination()
-    return q
+    return _finish(_start(writer, stream_df.sparkSession, state_partitions), every)
 
 
 def latest_snapshot(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
@@ -136,21 +150,20 @@ def latest_snapshot(spark: SparkSession, out: str, schema: StructType | None = N
     return spark.read.parquet(done[max(done)])
 
 
-def run_changes(stream_df: DataFrame, to_rows, out: str, checkpoint: str) -> StreamingQuery:
+def run_changes(
+    stream_df: DataFrame, to_rows, out: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Run an append stream whose batches ``to_rows(batch)`` are written per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(to_rows(batch), out, batch_id)
 
-    q = (
-        stream_df.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = _trigger(
+        stream_df.writeStream.outputMode("append").foreachBatch(write)
+        .option("checkpointLocation", checkpoint),
+        every,
     )
-    q.awaitTermination()
-    return q
+    return _finish(writer.start(), every)
 
 
 def read_changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
@@ -162,16 +175,13 @@ def read_changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame
 
 
 def run_append_files(
-    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+    stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append rows to a Parquet file sink (exactly-once through its metadata log)."""
-    writer = (
-        stream_df.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+    writer = _trigger(
+        stream_df.writeStream.outputMode("append").format("parquet").option("path", out)
+        .option("checkpointLocation", checkpoint),
+        every,
     )
-    q = _start(writer, stream_df.sparkSession, state_partitions)
-    q.awaitTermination()
-    return q
+    return _finish(_start(writer, stream_df.sparkSession, state_partitions), every)

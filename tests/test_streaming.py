@@ -92,3 +92,22 @@ def test_extract_merge_stream_follows_versions_not_arrival(spark, scratch):
     q = exj.extract_quarantine(spark, t).groupBy("source_file", "reason").agg(
         F.count_distinct("landing_seq").alias("bad_lines"))
     _same(mon, q)
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, scratch):
+    base = sf_dir("sf0.001")
+    orders = read_table(spark, base, "sales_orders")
+    landing = os.path.join(scratch, "landing")
+    _land(_split_files(orders, os.path.join(scratch, "parts"), 2, "order_date"), landing)
+    from erpscope.streaming.io import latest_snapshot, run_snapshot
+
+    src = ors.read_stream(spark, landing, ors.schemas.SALES_ORDERS).groupBy("shipping_mode").count()
+    q = run_snapshot(src, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), 2, every="1 second")
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = {r.shipping_mode: r["count"] for r in latest_snapshot(spark, os.path.join(scratch, "out")).collect()}
+    want = {r.shipping_mode: r["count"] for r in orders.groupBy("shipping_mode").count().collect()}
+    assert got == want
