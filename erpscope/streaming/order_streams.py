@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,11 +123,14 @@ def kpi_summary_stream(
     customers = read_table(spark, source, "customers").select(F.col("customer_id").alias("_cid"))
     t = Tables(spark, source)
     products = broadcast_table(t, "products", t.products.select("product_id"))
+    # The static side is joined by every micro-batch: keep it computed once
+    # (memory and local disk) for the run instead of re-joining per batch.
     order_cust = (
         orders.select("order_id", "customer_id", "order_date", "market", "shipping_mode",
                       "late_delivery_risk", "days_for_shipping_real", "days_for_shipment_scheduled")
         .join(customers, F.col("customer_id") == F.col("_cid"), "left")
         .drop("_cid")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     lines = read_stream(spark, items_path, schemas.ORDER_ITEMS, max_files).select(
         "order_id", "product_id", "sales", "benefit_per_order"
@@ -152,9 +156,12 @@ def kpi_summary_stream(
     ids = enriched.filter(F.col("known") & F.col("day").isNotNull()).select(
         "order_id", "customer_id", *keys
     ).dropDuplicates(["order_id", "customer_id", *keys])
-    run_snapshot(additive, os.path.join(work, "additive"), os.path.join(work, "ckpt-additive"),
-                 SMALL_STATE_PARTITIONS)
-    run_append_files(ids, os.path.join(work, "ids"), os.path.join(work, "ckpt-ids"))
+    try:
+        run_snapshot(additive, os.path.join(work, "additive"), os.path.join(work, "ckpt-additive"),
+                     SMALL_STATE_PARTITIONS)
+        run_append_files(ids, os.path.join(work, "ids"), os.path.join(work, "ckpt-ids"))
+    finally:
+        order_cust.unpersist()
     add = latest_snapshot(spark, os.path.join(work, "additive"))
     idt = spark.read.parquet(os.path.join(work, "ids"))
     last_day = add.filter(F.col("day").isNotNull()).agg(F.max("day").alias("_last"))
