@@ -62,11 +62,26 @@ def to_double(col: Column) -> Column:
     return col.cast("double")
 
 
+def double_ratio(num: Column, den: Column) -> Column:
+    """num / den in double arithmetic on exact inputs; null when den is 0 or null.
+
+    Unrounded figures are formed this way: the exact sum is converted to
+    double once and divided once, so the result is the correctly rounded
+    quotient and equals what any SQL engine computes from the same sums.
+    """
+    return F.try_divide(num.cast("double"), den.cast("double"))
+
+
 def mean_double(col: Column, scale: int = 0) -> Column:
-    """Aggregate: mean of the non-null values as double, from an exact decimal quotient.
+    """Aggregate: mean of the non-null values as double (exact sum, one division).
 
     Spark's own ``avg`` of a decimal keeps only four more digits than the
-    input; the quotient here keeps 14 or more before the final conversion.
+    input; here the sum is exact and only the final division rounds.
     """
     total = F.sum(col.cast("bigint")) if scale == 0 else F.sum(col)
-    return exact_ratio(total, F.count(col), scale, 0).cast("double")
+    return double_ratio(total, F.count(col))
+
+
+def pct_mean_double(col: Column) -> Column:
+    """Aggregate: mean of the non-null integer values times 100, as double."""
+    return double_ratio(F.sum(col.cast("bigint")).cast("double") * F.lit(100.0), F.count(col))

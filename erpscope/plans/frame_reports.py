@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope.functions.bands import band_label, band_no
-from erpscope.functions.numbers import exact_ratio, mean_double, round_half_even
+from erpscope.functions.numbers import double_ratio, exact_ratio, mean_double, pct_mean_double, round_half_even
 from erpscope.operators.ranking import rank_with_running_sum
 from erpscope.operators.topk import top_k
 from erpscope.plans.frame import FrameFilter, scoped_frame
@@ -43,7 +43,7 @@ def _sum0(col: str) -> Column:
 
 def _pct_mean(col: str) -> Column:
     """Mean of the non-null values times 100, as double."""
-    return exact_ratio(F.sum(F.col(col).cast("bigint")) * F.lit(100), F.count(col)).cast("double")
+    return pct_mean_double(F.col(col))
 
 
 def _mean(col: str, scale: int = 0) -> Column:
@@ -310,7 +310,7 @@ def margin_by_department_of(frame: DataFrame) -> DataFrame:
         "department_name",
         F.col("_p").cast("double").alias("profit"),
         F.col("_r").cast("double").alias("revenue"),
-        exact_ratio(F.col("_p") * F.lit(100), F.col("_r"), 2, 2).cast("double").alias("margin_pct"),
+        double_ratio(F.col("_p").cast("double") * F.lit(100.0), F.col("_r")).alias("margin_pct"),
     ).orderBy(F.asc_nulls_last("margin_pct"), "department_name")
 
 
@@ -348,7 +348,7 @@ def revenue_per_customer_by_segment_of(frame: DataFrame) -> DataFrame:
         "segment",
         F.col("_r").cast("double").alias("revenue"),
         "customers",
-        exact_ratio(F.col("_r"), F.col("customers"), 2, 0).cast("double").alias("revenue_per_customer"),
+        double_ratio(F.col("_r"), F.col("customers")).alias("revenue_per_customer"),
     ).orderBy(F.asc_nulls_last("revenue_per_customer"), "segment")
 
 
@@ -395,15 +395,16 @@ def customer_pareto_of(frame: DataFrame) -> DataFrame:
         "orders",
         F.col("_prof").cast("double").alias("profit"),
         F.col("rank_no").cast("bigint").alias("rank_no"),
-        exact_ratio(F.col("_cum") * F.lit(100), F.col("_total"), 2, 2).cast("double").alias("cum_revenue_pct"),
+        double_ratio(F.col("_cum").cast("double") * F.lit(100.0), F.col("_total")).alias("cum_revenue_pct"),
         F.try_divide(F.col("rank_no").cast("double") * 100, F.col("_n")).alias("cust_pct"),
         F.col("_n").alias("_n"),
+        F.col("_rev").alias("_rev"),
     )
 
 
 def customer_pareto(spark: SparkSession, source, **flt) -> DataFrame:
     """Every customer ranked by revenue with cumulative revenue share and customer share."""
-    return customer_pareto_of(_scope(spark, source, **flt)).drop("_n")
+    return customer_pareto_of(_scope(spark, source, **flt)).drop("_n", "_rev")
 
 
 def pareto_curve_of(frame: DataFrame, points: int = 300) -> DataFrame:
@@ -423,13 +424,13 @@ def concentration_summary_of(frame: DataFrame) -> DataFrame:
     p = customer_pareto_of(frame)
     top = F.col("rank_no") * 5 <= F.col("_n")
     return p.agg(
-        F.coalesce(F.sum(F.when(top, F.col("revenue"))), F.lit(0.0)).alias("_top"),
-        F.sum("revenue").alias("_all"),
+        F.coalesce(F.sum(F.when(top, F.col("_rev"))), F.lit(0)).alias("_top"),
+        F.sum("_rev").alias("_all"),
         F.count_if(F.col("orders") > 1).alias("_rep"),
         F.count(F.lit(1)).alias("_n"),
         F.avg("orders").alias("avg_orders_per_customer"),
     ).select(
-        F.try_divide(F.col("_top") * 100, F.col("_all")).alias("top20_revenue_pct"),
+        double_ratio(F.col("_top").cast("double") * F.lit(100.0), F.col("_all")).alias("top20_revenue_pct"),
         F.try_divide(F.col("_rep").cast("double") * 100, F.col("_n")).alias("repeat_customer_pct"),
         "avg_orders_per_customer",
     )

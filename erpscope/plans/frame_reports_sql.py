@@ -187,7 +187,7 @@ r AS (SELECT *, row_number() OVER (ORDER BY rev DESC, customer_id ASC) AS rank_n
 p AS (SELECT customer_id, CAST(rev AS DOUBLE) AS revenue, orders, CAST(prof AS DOUBLE) AS profit,
              CAST(rank_no AS BIGINT) AS rank_no,
              CAST(cum AS DOUBLE) * 100 / CAST(total AS DOUBLE) AS cum_revenue_pct,
-             CAST(rank_no AS DOUBLE) * 100 / n AS cust_pct, n
+             CAST(rank_no AS DOUBLE) * 100 / n AS cust_pct, n, rev
       FROM r)"""
 
 CUSTOMER_PARETO = f"""{_PARETO}
@@ -200,7 +200,7 @@ WHERE (rank_no - 1) % greatest(1, n // 300) = 0
 """
 
 CONCENTRATION_SUMMARY = f"""{_PARETO}
-SELECT coalesce(sum(revenue) FILTER (WHERE rank_no * 5 <= n), 0) * 100 / sum(revenue) AS top20_revenue_pct,
+SELECT CAST(coalesce(sum(rev) FILTER (WHERE rank_no * 5 <= n), 0) AS DOUBLE) * 100 / CAST(sum(rev) AS DOUBLE) AS top20_revenue_pct,
        CAST(count(*) FILTER (WHERE orders > 1) AS DOUBLE) * 100 / count(*) AS repeat_customer_pct,
        avg(orders) AS avg_orders_per_customer
 FROM p

@@ -230,7 +230,7 @@ WITH b AS (
          oi.sales, oi.profit_ratio
   FROM order_items oi JOIN products p ON oi.product_id = p.product_id)
 SELECT category_name, band_no, count(*) AS n_lines, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
-       CAST(avg(profit_ratio) AS DOUBLE) AS avg_profit_ratio
+       CAST(sum(profit_ratio) AS DOUBLE) / count(profit_ratio) AS avg_profit_ratio
 FROM b WHERE band_no IS NOT NULL GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2
 """
 

@@ -93,7 +93,7 @@ def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFram
     for name, fn in FRAME_REPORTS.items():
         df = fn(scope)
         if name == "customer_pareto":
-            df = df.drop("_n")
+            df = df.drop("_n", "_rev")
         df.createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "report", len(df.columns)))
     return spark.createDataFrame(rows, "view_name string, kind string, n_columns int")
@@ -172,7 +172,7 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     scope = fr.scoped_frame(tables, check_empty=False).persist()
     for name, fn in FRAME_REPORTS.items():
         df = fn(scope)
-        save("reports", name, df.drop("_n") if "_n" in df.columns else df)
+        save("reports", name, df.drop("_n", "_rev") if "_n" in df.columns else df)
     scope.unpersist()
     save("reports", "quality_report", dq.quality_report_of(tables))
     for step, name, _ in written:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from erpscope import schemas
 from erpscope.functions.dates import month_key
-from erpscope.functions.numbers import exact_ratio, pct_half_up, ratio_half_up
+from erpscope.functions.numbers import double_ratio, pct_half_up, ratio_half_up
 from erpscope.operators.joins import broadcast_table
 from erpscope.sources.tables import Tables, read_table, table_path
 from erpscope.streaming.io import (
@@ -175,14 +175,14 @@ def kpi_summary_stream(
     counts = idt.crossJoin(F.broadcast(last_day)).filter(keep).agg(
         F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers")
     )
-    actual = exact_ratio(F.col("real_sum"), F.col("real_n")).cast("double")
-    scheduled = exact_ratio(F.col("sched_sum"), F.col("sched_n")).cast("double")
+    actual = double_ratio(F.col("real_sum"), F.col("real_n"))
+    scheduled = double_ratio(F.col("sched_sum"), F.col("sched_n"))
     return sums.crossJoin(counts).select(
         F.coalesce(F.col("sales"), F.lit(0)).cast("double").alias("revenue"),
         "orders",
         "customers",
         F.coalesce(F.col("profit"), F.lit(0)).cast("double").alias("profit"),
-        exact_ratio(F.col("late_sum") * F.lit(100), F.col("late_n")).cast("double").alias("late_pct"),
+        double_ratio(F.col("late_sum").cast("double") * F.lit(100.0), F.col("late_n")).alias("late_pct"),
         actual.alias("avg_actual_days"),
         scheduled.alias("avg_scheduled_days"),
         (actual - scheduled).alias("gap_days"),
