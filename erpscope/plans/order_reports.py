@@ -24,7 +24,9 @@ from pyspark.sql.types import DecimalType
 
 from erpscope.functions.bands import band_no
 from erpscope.functions.dates import month_key
-from erpscope.functions.numbers import mean_double, mean_half_up, pct_half_up, ratio_half_up
+from erpscope.functions.numbers import (
+    double_ratio, mean_double, mean_half_up, pct_half_up, ratio_half_up,
+)
 from erpscope.functions.text import full_name
 from erpscope.operators.joins import broadcast_table
 from erpscope.operators.topk import top_k, top_k_per_group
@@ -596,3 +598,52 @@ def segment_market_revenue(spark: SparkSession, source) -> DataFrame:
         _money(F.col("_prof")).alias("profit"),
         ratio_half_up(F.col("_prof") * F.lit(100), F.col("_rev"), 2, 2, 2).alias("margin_pct"),
     ).orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("market"))
+
+
+def discount_band_by_market(spark: SparkSession, source) -> DataFrame:
+    """Lines, revenue and mean profit ratio per market and discount band.
+
+    Compares discount policy across markets: order lines joined inner to
+    their orders, bands closed on the right as in the frame analyses, lines
+    without a band left out, NULL market a group.
+    """
+    t = as_tables(spark, source)
+    lines = t.order_items.select("order_id", "discount_rate", "sales", "profit_ratio")
+    banded = (
+        lines.join(t.sales_orders.select("order_id", "market"), "order_id")
+        .withColumn("band_no", band_no(F.col("discount_rate")))
+        .filter(F.col("band_no").isNotNull())
+    )
+    return (
+        banded.groupBy("market", "band_no")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            _money(F.sum("sales")).alias("revenue"),
+            mean_double(F.col("profit_ratio"), 4).alias("avg_profit_ratio"),
+        )
+        .orderBy(F.asc_nulls_last("market"), "band_no")
+    )
+
+
+def customer_repeat_interval(spark: SparkSession, source) -> DataFrame:
+    """Per customer with two or more dated orders: mean days between consecutive orders.
+
+    The mean of consecutive gaps telescopes to (last - first) / (orders - 1),
+    so no per-customer ordering is needed: one aggregate per customer, with
+    partial aggregation for the walk-in account. Every dated order row counts
+    (repeated rows are gaps of zero).
+    """
+    t = as_tables(spark, source)
+    dated = t.sales_orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    g = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ).filter(F.col("orders") >= 2)
+    # Zone-less difference: no session time zone or daylight-saving shift applies.
+    span_micros = F.timestamp_diff("MICROSECOND", F.col("first_order_date"), F.col("last_order_date"))
+    return g.select(
+        "customer_id", "orders", "first_order_date", "last_order_date",
+        double_ratio(span_micros.cast("double"), (F.col("orders") - 1) * F.lit(86_400_000_000.0))
+        .alias("mean_days_between_orders"),
+    )

@@ -286,3 +286,25 @@ SELECT segment, market, orders, CAST(rev AS DECIMAL(22,2)) AS revenue,
        {half_up(scaled('prof', 2) + ' * 100', scaled('rev', 2))} AS margin_pct
 FROM g
 """
+
+DISCOUNT_BAND_BY_MARKET = f"""
+WITH b AS (
+  SELECT o.market, CAST({DISCOUNT_BAND_SQL.replace('discount_rate', 'oi.discount_rate')} AS INTEGER) AS band_no,
+         oi.sales, oi.profit_ratio
+  FROM order_items oi JOIN sales_orders o ON oi.order_id = o.order_id)
+SELECT market, band_no, count(*) AS n_lines, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit_ratio) AS DOUBLE) / count(profit_ratio) AS avg_profit_ratio
+FROM b WHERE band_no IS NOT NULL GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2
+"""
+
+CUSTOMER_REPEAT_INTERVAL = """
+WITH g AS (
+  SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date,
+         max(order_date) AS last_order_date
+  FROM sales_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, orders, first_order_date, last_order_date,
+       CAST(epoch_us(last_order_date) - epoch_us(first_order_date) AS DOUBLE)
+         / ((orders - 1) * 86400000000.0) AS mean_days_between_orders
+FROM g
+"""

@@ -85,6 +85,8 @@ CASES = [
     (orq.delivery_status_by_mode, orq_sql.DELIVERY_STATUS_BY_MODE),
     (orq.segment_market_revenue, orq_sql.SEGMENT_MARKET_REVENUE),
     (exj.late_delivery_by_payment_type, exj_sql.LATE_DELIVERY_BY_PAYMENT_TYPE),
+    (orq.discount_band_by_market, orq_sql.DISCOUNT_BAND_BY_MARKET),
+    (orq.customer_repeat_interval, orq_sql.CUSTOMER_REPEAT_INTERVAL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
