@@ -165,3 +165,26 @@ def test_kpi_display_text(spark):
     t = tables(spark, PRODUCTS, CUSTOMERS, [_order(i) for i in range(1, 5)], items)
     row = frr.kpi_display(spark, t).collect()[0]
     assert row.revenue_text == "$6.00M" and row.late_pct_text == "100.0%" and row.gap_text == "+1.0 days"
+
+
+def test_repeat_interval_equals_mean_of_consecutive_gaps(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(5)
+    orders = []
+    for i in range(1, 200):
+        cust = 1 if i % 3 == 0 else rng.randint(2, 12)  # customer 1 holds a third of the orders
+        when = ts("2017-01-01 00:00") + dt.timedelta(minutes=rng.randint(0, 500_000))
+        orders.append(_order(i, customer_id=cust, order_date=when))
+    orders.append(_order(500, customer_id=2, order_date=orders[1]["order_date"]))  # same time twice
+    t = tables(spark, PRODUCTS, CUSTOMERS, orders, [])
+    got = {r.customer_id: r.mean_days_between_orders for r in orq.customer_repeat_interval(spark, t).collect()}
+    pdf = pd.DataFrame([(o["customer_id"], o["order_date"]) for o in orders], columns=["c", "d"]).sort_values(["c", "d"])
+    want = {}
+    for c, grp in pdf.groupby("c"):
+        if len(grp) >= 2:
+            want[c] = grp["d"].diff().dropna().dt.total_seconds().mean() / 86400
+    assert got.keys() == want.keys()
+    assert all(abs(got[c] - want[c]) < 1e-9 for c in want)
