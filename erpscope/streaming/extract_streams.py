@@ -23,7 +23,8 @@ from erpscope.plans import extract_jobs as ex
 from erpscope.sources.extract import extract_path
 from erpscope.sources.tables import read_table, table_path
 from erpscope.streaming.io import (
-    job_dir, latest_snapshot, read_changes, read_stream, run_changes, run_snapshot,
+    finished_batch_ids, job_dir, latest_compaction, latest_snapshot, read_changes, read_stream,
+    run_changes, run_snapshot, write_compaction,
 )
 
 _VERSION_FIELDS = "extracted_at timestamp_ntz, landing_seq bigint"
@@ -76,12 +77,49 @@ def run_extract_changes(
     return queries
 
 
+def _latest_versions(spark: SparkSession, work: str, table: str) -> DataFrame:
+    """Newest version per key (version columns kept): last compaction plus later batches."""
+    key, _, table_schema = _TARGETS[table]
+    schema = _change_schema(table_schema)
+    out = os.path.join(work, table)
+    upto, folder = latest_compaction(out)
+    changes = read_changes(spark, out, schema, after=upto)
+    if folder is not None:
+        changes = spark.read.schema(schema).parquet(folder).unionByName(changes)
+    cols = [f.name for f in schema.fields if f.name != key]
+    return latest_per_key(changes, key, ex.VERSION, cols)
+
+
 def current_rows(spark: SparkSession, work: str, table: str) -> DataFrame:
     """Newest version per key over all change batches of ``table``."""
     key, _, table_schema = _TARGETS[table]
-    changes = read_changes(spark, os.path.join(work, table), _change_schema(table_schema))
-    cols = [f.name for f in table_schema.fields if f.name != key]
-    return latest_per_key(changes, key, ex.VERSION, cols)
+    return _latest_versions(spark, work, table).select(*[f.name for f in table_schema.fields])
+
+
+def compact_changes(spark: SparkSession, work: str, table: str) -> int:
+    """Fold every finished change batch of ``table`` into one newest-per-key snapshot.
+
+    Readers then read the snapshot plus only the batches after it, so the
+    cost of reading the merged table stops growing with the extract history.
+    Newest-version-wins is associative and idempotent, so compacting again,
+    or while new batches arrive, never changes the result. Nothing is
+    deleted. Returns the last batch id folded in (-1 when there is none).
+    """
+    out = os.path.join(work, table)
+    ids = finished_batch_ids(out)
+    prior_upto, prior = latest_compaction(out)
+    if not ids or ids[-1] <= prior_upto:
+        return prior_upto
+    last = ids[-1]
+    key, _, table_schema = _TARGETS[table]
+    schema = _change_schema(table_schema)
+    rows = read_changes(spark, out, schema, after=prior_upto, upto=last)
+    if prior is not None:
+        rows = spark.read.schema(schema).parquet(prior).unionByName(rows)
+    cols = [f.name for f in schema.fields if f.name != key]
+    snapshot = latest_per_key(rows, key, ex.VERSION, cols).select(*[f.name for f in schema.fields])
+    write_compaction(snapshot, out, last)
+    return last
 
 
 def merged_table(spark: SparkSession, source: str, work: str, table: str) -> DataFrame:
@@ -155,7 +193,7 @@ def stream_quality_monitor(spark: SparkSession, source: str) -> DataFrame:
 
 
 __all__ = [
-    "run_extract_changes", "current_rows", "merged_table", "stream_extract_merge",
+    "run_extract_changes", "current_rows", "compact_changes", "merged_table", "stream_extract_merge",
     "late_order_alerts", "stream_late_order_alerts", "quality_monitor_stream",
     "stream_quality_monitor", "table_path",
 ]

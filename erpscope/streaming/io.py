@@ -166,14 +166,45 @@ def run_changes(
     return _finish(writer.start(), every)
 
 
-def read_changes(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """All finished change batches (empty with ``schema`` when none exists)."""
-    done = _finished(out)
+def read_changes(
+    spark: SparkSession, out: str, schema: StructType, after: int = -1, upto: int | None = None
+) -> DataFrame:
+    """Finished change batches with after < id <= upto (empty with ``schema`` when none)."""
+    done = {b: d for b, d in _finished(out).items() if b > after and (upto is None or b <= upto)}
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[done[b] for b in sorted(done)])
 
 
+def _compactions(out: str) -> dict[int, str]:
+    found: dict[int, str] = {}
+    for d in sorted(glob.glob(os.path.join(out + "-compact", "upto=*"))):
+        m = re.search(r"upto=(\d+)-", os.path.basename(d))
+        if m and os.path.exists(os.path.join(d, "_SUCCESS")):
+            found.setdefault(int(m.group(1)), d)
+    return found
+
+
+def latest_compaction(out: str) -> tuple[int, str | None]:
+    """(last batch id folded in, folder) of the newest finished compaction, or (-1, None)."""
+    done = _compactions(out)
+    if not done:
+        return -1, None
+    upto = max(done)
+    return upto, done[upto]
+
+
+def write_compaction(rows: DataFrame, out: str, upto: int) -> str:
+    """Write a compacted snapshot covering change batches up to ``upto`` (new folder)."""
+    path = os.path.join(out + "-compact", f"upto={upto:012d}-{uuid.uuid4().hex[:12]}")
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def finished_batch_ids(out: str) -> list[int]:
+    return sorted(_finished(out))
+
+
 def run_append_files(
     stream_df: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
     every: str | None = None,

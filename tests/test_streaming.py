@@ -81,6 +81,11 @@ def test_extract_merge_stream_follows_versions_not_arrival(spark, scratch):
     exs.run_extract_changes(spark, landing, work, max_files=1)
     exs.run_extract_changes(spark, landing, work, max_files=1)  # restart: nothing new
     t = Tables(spark, base)
+    before = sorted(spark_rows(exs.current_rows(spark, work, "sales_orders")), key=_key)
+    assert exs.compact_changes(spark, work, "sales_orders") >= 0
+    assert exs.compact_changes(spark, work, "sales_orders") >= 0  # again: nothing new to fold
+    after = sorted(spark_rows(exs.current_rows(spark, work, "sales_orders")), key=_key)
+    assert before == after
     _same(exs.merged_table(spark, base, work, "sales_orders"), exj.merge_orders(spark, t))
     _same(exs.merged_table(spark, base, work, "customers"), exj.merge_customers(spark, t))
     _same(exs.merged_table(spark, base, work, "order_items"), exj.merge_order_items(spark, t))
@@ -111,3 +116,20 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, scratch):
     got = {r.shipping_mode: r["count"] for r in latest_snapshot(spark, os.path.join(scratch, "out")).collect()}
     want = {r.shipping_mode: r["count"] for r in orders.groupBy("shipping_mode").count().collect()}
     assert got == want
+
+
+def test_compaction_between_runs_keeps_the_merge(spark, scratch):
+    base = sf_dir("sf0.001")
+    raw = Tables(spark, base).raw_supply_lines
+    paths = _split_files(raw, os.path.join(scratch, "parts"), 4, "extracted_at")
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "w")
+    _land(list(reversed(paths[2:])), landing)
+    exs.run_extract_changes(spark, landing, work, max_files=1)
+    assert exs.compact_changes(spark, work, "order_items") >= 0
+    rest = landing + "-rest"
+    _land(paths[:2], rest)
+    for f in os.listdir(rest):
+        os.link(os.path.join(rest, f), os.path.join(landing, "z" + f))
+    exs.run_extract_changes(spark, landing, work, max_files=1)
+    t = Tables(spark, base)
+    _same(exs.merged_table(spark, base, work, "order_items"), exj.merge_order_items(spark, t))
