@@ -77,9 +77,10 @@ TABLES = ["customers", "products", "sales_orders", "order_items"]
 def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFrame:
     """Register the four tables and every report as temporary views.
 
-    Views are lazy plans: a reporting tool that reads one runs its plan. The
-    frame reports share one persisted default scope per registration.
-    Returns one row per view with its column count.
+    Views are lazy plans: a reporting tool that reads one runs its plan, so
+    registering costs only the small default-scope lookups. The frame reports
+    share one default-scope plan; nothing frame-sized is cached in the
+    session. Returns one row per view with its column count.
     """
     rows = []
     for name in TABLES:

@@ -118,3 +118,11 @@ def test_table_jobs_write_new_folders(spark, scratch):
     assert q["customers"] == dq.load_customers(spark, base).count()
     with pytest.raises(Exception):
         exj.write_normalised_tables(spark, base, os.path.join(scratch, "n"))  # never overwrites
+
+
+def test_nan_amounts_are_quarantined_not_cast(spark):
+    raw = [_line(1, 10, 100, sales=float("nan")), _line(2, 11, 101, profit_ratio=float("inf"))]
+    t = tables(spark, raw=raw)
+    q = sorted((r.landing_seq, r.reason) for r in exj.extract_quarantine(spark, t).collect())
+    assert q == [(1, "amount_range"), (2, "rate_range")]
+    assert exj.normalise_order_items(spark, t).count() == 0

@@ -188,3 +188,19 @@ def test_repeat_interval_equals_mean_of_consecutive_gaps(spark):
             want[c] = grp["d"].diff().dropna().dt.total_seconds().mean() / 86400
     assert got.keys() == want.keys()
     assert all(abs(got[c] - want[c]) < 1e-9 for c in want)
+
+
+def test_order_grain_and_line_grain_late_rates_differ(spark):
+    # Order 1 is late with three lines, order 2 on time with one line.
+    orders = [_order(1, late_delivery_risk=1), _order(2, late_delivery_risk=0)]
+    items = [_item(1, 1), _item(2, 1), _item(3, 1), _item(4, 2)]
+    t = tables(spark, PRODUCTS, CUSTOMERS, orders, items)
+    assert orq.late_rate_by_shipping_mode(spark, t).collect()[0].late_delivery_pct == 50.0
+    assert frr.late_pct_by_mode(spark, t).collect()[0].late_pct == 75.0
+
+
+def test_zero_revenue_gives_a_null_margin_not_an_error(spark):
+    items = [_item(1, 1, sales="0.00", benefit_per_order=d("-2.00"))]
+    t = tables(spark, PRODUCTS, CUSTOMERS, [_order(1)], items)
+    row = frr.margin_by_department(spark, t).collect()[0]
+    assert row.revenue == 0.0 and row.margin_pct is None
