@@ -28,8 +28,3 @@ def ntz_literal(value) -> Column:
 def month_key(col: Column) -> Column:
     """Calendar month of a timestamp as yyyy-MM text (null stays null)."""
     return F.date_format(col, "yyyy-MM")
-
-
-def day_start(col: Column) -> Column:
-    """Midnight of the day of a timestamp."""
-    return F.date_trunc("day", col).cast("timestamp_ntz")

@@ -48,20 +48,11 @@ def mean_half_up(col: Column, digits: int = 2, scale: int = 0) -> Column:
     return ratio_half_up(total, F.count(col), digits, scale, 0)
 
 
-def round_half_up(col: Column, digits: int = 2) -> Column:
-    """Round a decimal half away from zero, keeping a decimal type."""
-    return F.round(col, digits)
-
-
 def round_half_even(col: Column, digits: int) -> Column:
     """Round half to even (0.25 -> 0.2 at one digit), as double."""
     return F.bround(col, digits).cast("double")
 
 
-def to_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def double_ratio(num: Column, den: Column) -> Column:
     """num / den in double arithmetic on exact inputs; null when den is 0 or null.
 

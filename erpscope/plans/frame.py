@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpscope.functions.dates import day_start, ntz_literal
+from erpscope.functions.dates import ntz_literal
 from erpscope.operators.joins import broadcast_table
 from erpscope.sources.tables import Tables, as_tables
 
@@ -230,5 +230,5 @@ def scope_share(spark: SparkSession, source, markets=None, modes=None, start=Non
 
 __all__ = [
     "FrameFilter", "EmptyScopeError", "build_wide", "wide_frame", "filtered_frame",
-    "filter_domains", "scope_share", "scoped_frame", "scope_predicate", "day_start",
+    "filter_domains", "scope_share", "scoped_frame", "scope_predicate", "scope_is_empty",
 ]

@@ -254,6 +254,8 @@ LEFT JOIN sales_orders o ON oi.order_id = o.order_id
 WHERE oi.benefit_per_order < 0
 """
 
+# Exact distinct counts: the estimates of the two approximate reports must
+# lie within 5 % of these.
 APPROX_DISTINCT_CUSTOMERS_BY_MARKET = """
 SELECT market, CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers_est
 FROM sales_orders GROUP BY market ORDER BY market ASC NULLS LAST

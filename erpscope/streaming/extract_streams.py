@@ -21,7 +21,7 @@ from erpscope.operators.survivor import latest_per_key
 from erpscope.operators.upsert import upsert
 from erpscope.plans import extract_jobs as ex
 from erpscope.sources.extract import extract_path
-from erpscope.sources.tables import read_table, table_path
+from erpscope.sources.tables import read_table
 from erpscope.streaming.io import (
     finished_batch_ids, job_dir, latest_compaction, latest_snapshot, read_changes, read_stream,
     run_changes, run_snapshot, write_compaction,
@@ -195,5 +195,5 @@ def stream_quality_monitor(spark: SparkSession, source: str) -> DataFrame:
 __all__ = [
     "run_extract_changes", "current_rows", "compact_changes", "merged_table", "stream_extract_merge",
     "late_order_alerts", "stream_late_order_alerts", "quality_monitor_stream",
-    "stream_quality_monitor", "table_path",
+    "stream_quality_monitor",
 ]

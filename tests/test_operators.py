@@ -1,6 +1,7 @@
 """Distributed ranking, top-k per group and sampling against brute force."""
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,22 +67,23 @@ def test_stratified_split_quotas(spark):
         sorted(r.order_item_id for r in test.collect())
 
 
-def test_approximate_distinct_counts_are_within_five_percent(spark):
+@pytest.mark.parametrize("ds", ["sf0.01", "odd"])
+def test_approximate_distinct_counts_are_within_five_percent(spark, ds):
+    import os
+
     from erpscope.plans import order_reports as orq
-    from tests.conftest import sf_dir
-
-    base = sf_dir("sf0.01")
-    est = {r.market: r.customers_est for r in orq.approx_distinct_customers_by_market(spark, base).collect()}
-    exact = {r.market: r.n for r in orq.as_tables(spark, base).sales_orders.groupBy("market")
-             .agg(F.count_distinct("customer_id").alias("n")).collect()}
-    assert set(est) == set(exact)
-    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    est_c = {r.category_name: r.orders_est for r in orq.approx_distinct_orders_by_category(spark, base).collect()}
-    t = orq.as_tables(spark, base)
-    exact_c = {r.category_name: r.n for r in t.order_items.join(t.products, "product_id")
-               .groupBy("category_name").agg(F.count_distinct("order_id").alias("n")).collect()}
-    assert set(est_c) == set(exact_c)
-    assert all(abs(est_c[k] - exact_c[k]) <= 0.05 * exact_c[k] for k in exact_c)
+    from erpscope.plans import order_reports_sql as orq_sql
+    from tests.compare import duck
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), ds)
+    con = duck(base)
+    for fn, sql in [(orq.approx_distinct_customers_by_market, orq_sql.APPROX_DISTINCT_CUSTOMERS_BY_MARKET),
+                    (orq.approx_distinct_orders_by_category, orq_sql.APPROX_DISTINCT_ORDERS_BY_CATEGORY)]:
+        est = {r[0]: r[1] for r in fn(spark, base).collect()}
+        exact = {r[0]: r[1] for r in con.execute(sql).fetchall()}
+        assert set(est) == set(exact)
+        assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
 @settings(max_examples=8, deadline=None)
