@@ -647,3 +647,26 @@ def customer_repeat_interval(spark: SparkSession, source) -> DataFrame:
         double_ratio(span_micros.cast("double"), (F.col("orders") - 1) * F.lit(86_400_000_000.0))
         .alias("mean_days_between_orders"),
     )
+
+
+def delivery_delay_distribution(spark: SparkSession, source) -> DataFrame:
+    """Order rows per shipping mode and delay in days, with the share within the mode.
+
+    The delay is real minus scheduled transit days (null when either is
+    unknown); it shows how late the late orders are and how early the early
+    ones. Order grain, every row counted, NULL keys form groups.
+    """
+    t = as_tables(spark, source)
+    g = t.sales_orders.select("shipping_mode", _delay_days().alias("delay_days")).groupBy(
+        "shipping_mode", "delay_days"
+    ).agg(F.count(F.lit(1)).alias("total_orders"))
+    # Window over grouped rows: one row per (mode, delay) pair.
+    mode_rows = F.sum("total_orders").over(Window.partitionBy("shipping_mode"))
+    return (
+        g.withColumn("_mode_rows", mode_rows)
+        .select(
+            "shipping_mode", "delay_days", "total_orders",
+            pct_half_up(F.col("total_orders"), F.col("_mode_rows")).alias("pct_of_mode"),
+        )
+        .orderBy(F.asc_nulls_last("shipping_mode"), F.asc_nulls_last("delay_days"))
+    )

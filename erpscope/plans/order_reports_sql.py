@@ -310,3 +310,12 @@ SELECT customer_id, orders, first_order_date, last_order_date,
          / ((orders - 1) * 86400000000.0) AS mean_days_between_orders
 FROM g
 """
+
+DELIVERY_DELAY_DISTRIBUTION = f"""
+WITH g AS (SELECT shipping_mode, {_DELAY} AS delay_days, count(*) AS total_orders
+           FROM sales_orders GROUP BY 1, 2),
+m AS (SELECT shipping_mode, sum(total_orders) AS n FROM g GROUP BY 1)
+SELECT g.shipping_mode, g.delay_days, g.total_orders,
+       {half_up('CAST(g.total_orders AS HUGEINT) * 100', 'CAST(m.n AS HUGEINT)')} AS pct_of_mode
+FROM g JOIN m ON g.shipping_mode IS NOT DISTINCT FROM m.shipping_mode
+"""

@@ -87,6 +87,7 @@ CASES = [
     (exj.late_delivery_by_payment_type, exj_sql.LATE_DELIVERY_BY_PAYMENT_TYPE),
     (orq.discount_band_by_market, orq_sql.DISCOUNT_BAND_BY_MARKET),
     (orq.customer_repeat_interval, orq_sql.CUSTOMER_REPEAT_INTERVAL),
+    (orq.delivery_delay_distribution, orq_sql.DELIVERY_DELAY_DISTRIBUTION),
 ]
 
 DATASETS = ["sf0.01", "odd"]
