@@ -30,7 +30,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = trusted_documents(spark.read.parquet(table_path(sf_dir, "labels")))
-    return apply_quality_rules(docs, trusted).filter("kept").select(*_columns(docs))
+    kept = apply_quality_rules(docs, trusted).filter("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(*_columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

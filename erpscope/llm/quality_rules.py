@@ -22,7 +22,8 @@ BUCKETS = 1 << 14
 LEAST_SCORE, PRIOR = -0.1, 1.0
 # Trusted texts that the target distribution is counted from, at most.
 TRUSTED_SAMPLE = 20_000
-_WINDOW = 8
+# ASCII white space, which separates words.
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,99 +32,110 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    trimmed = F.btrim(text, F.lit(_SPACE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in windows of 8 words that occur twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW - 1))
-    windows = F.when(
-        F.size(words) > _WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, _WINDOW)))
-    ).otherwise(F.array().cast("array<bigint>"))
+def _joined(hashes: Column, apart: int) -> Column:
+    """Hashes of pairs of neighbours: each value with the one ``apart`` places on."""
+    return F.zip_with(hashes, F.slice(hashes, 1 + apart, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
-    def covered(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+
+def _repeated_words(pairs: Column) -> Column:
+    """How many words lie in windows of 8 words that occur twice or more.
+
+    ``pairs`` has a hash of each word with its successor; two rounds of joining
+    neighbours make hashes of 8 words.
+    """
+    def covered(windows: Column) -> Column:
+        ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def places(rows: Column) -> Column:
             twice = F.filter(rows, lambda r, k: (r["h"] == F.get(rows, k - 1)["h"]) | (r["h"] == F.get(rows, k + 1)["h"]))
             return F.array_sort(F.transform(twice, lambda r: r["i"]))
 
-        # Each window adds the words up to the next one, 8 at most.
-        step = lambda at: F.aggregate(
-            F.transform(at, lambda i, k: F.least(F.lit(_WINDOW), F.coalesce(F.get(at, k + 1) - i, F.lit(_WINDOW)))),
-            F.lit(0), lambda total, n: total + n,
-        )
-        return _let(_let(ordered, places), step)
+        def width(at: Column) -> Column:
+            # Each window adds the words up to the next one, 8 at most.
+            added = F.transform(at, lambda i, k: F.least(F.lit(8), F.coalesce(F.get(at, k + 1) - i, F.lit(8))))
+            return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    return _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+        return _let(_let(ordered, places), width)
+
+    def count(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(0)
+
+    eights = _let(_let(pairs, lambda h: _joined(h, 2)), lambda h: _joined(h, 4))
+    # The last seven words start no window.
+    return F.when(F.size(pairs) > 8, _let(F.slice(eights, 1, F.size(pairs) - 7), count)).otherwise(0)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with counts of each text, and ``base_failed``.
+    """``docs`` with counts of each text, ``base_failed`` and ``buckets``.
 
     n_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``),
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in 8-word windows that occur twice or more). A text fails with
     under 20 words or with over 30 % repeated words. A null text has no words.
+    ``buckets`` holds the bucket of every word and word pair.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda l: F.btrim(l, F.lit(_SPACE)) != "")
+    bucket = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("smallint")
     counted = docs.withColumn("_words", _words(text)).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
+        "n_symbols": F.when(
+            text.rlike(r"[#*$%&|<>]"), F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))
+        ).otherwise(0).cast("long"),
         "n_dup_lines": _let(lines, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
-    })
+        "_single": F.transform("_words", lambda w: F.xxhash64(w)),
+    }).drop("_words").withColumn("_pairs", _joined(F.col("_single"), 1))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).drop("_words")
-
-
-def _buckets(text: Column) -> Column:
-    """Bucket numbers of all words and word pairs, without regard to case."""
-    def pairs(words: Column) -> Column:
-        single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-        double = F.transform(words, lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(BUCKETS)).cast("int"))
-        return F.concat(single, double)
-
-    return _let(_words(F.lower(F.coalesce(text, F.lit("")))), pairs)
+    return (
+        counted.withColumn("n_repeat_words", _repeated_words(F.col("_pairs")).cast("long"))
+        .withColumn("buckets", F.concat(F.transform("_single", bucket), F.transform("_pairs", bucket)))
+        .withColumn("base_failed", failed).drop("_single", "_pairs")
+    )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with the array ``ratios``: log(trusted share / corpus share) per bucket.
+def log_ratios(counted: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(bucket, ratio): log(trusted share / corpus share) of every bucket that occurs.
 
-    ``trusted`` has the doc_id of trusted texts, at most TRUSTED_SAMPLE of them.
+    ``counted`` has doc_id and buckets. ``trusted`` has the doc_id of trusted
+    texts, at most TRUSTED_SAMPLE of them. There are at most BUCKETS rows.
     """
-    flagged = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("_good", F.lit(1))), "doc_id", "left"
-    )
+    good = trusted.select("doc_id").distinct().withColumn("_good", F.lit(1))
     counts = (
-        flagged.select("_good", F.explode(_buckets(F.col("text"))).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_good").alias("good"))
+        counted.select("doc_id", "buckets").join(F.broadcast(good), "doc_id", "left")
+        .select("_good", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket").agg((F.count("*") + PRIOR).alias("raw"), (F.count("_good") + PRIOR).alias("good"))
     )
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
-    filled = every.select("bucket", *[(F.coalesce(c, F.lit(0)) + PRIOR).alias(c) for c in ("raw", "good")])
-    # BUCKETS rows at most from here on.
-    table = filled.agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "good", "raw"))).alias("t"),
-        F.sum("good").alias("all_good"), F.sum("raw").alias("all_raw"),
+    shift = counts.agg(F.log(F.sum("raw") / F.sum("good")).alias("shift"))
+    return counts.crossJoin(F.broadcast(shift)).select(  # one row
+        "bucket", (F.log(F.col("good") / F.col("raw")) + F.col("shift")).alias("ratio")
     )
-    shift = F.log(F.col("all_raw") / F.col("all_good"))
-    return table.select(F.transform("t", lambda r: (F.log(r["good"] / r["raw"]) + shift).cast("float")).alias("ratios"))
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` with the counts of ``text_counts``, ``score`` and ``kept``.
+    """One row per document: doc_id, the counts of ``text_counts``, ``score`` and ``kept``.
 
     ``score`` is the mean log ratio of the text's n-grams, 0 without any. A
     text is kept if it passes the base rules and scores ``least_score`` or
-    more. Without trusted texts the target is uniform.
+    more. Without trusted texts all ratios are nearly equal. A repeated row of
+    ``docs`` gives one row for each.
     """
-    ratios = written(log_ratios(docs, trusted), "log-ratios")
-    total = lambda b: F.aggregate(b, F.lit(0.0), lambda s, i: s + F.get("ratios", i))
-    score = _let(_buckets(F.col("text")), lambda b: F.when(F.size(b) > 0, total(b) / F.size(b)).otherwise(0.0))
-    scored = docs.crossJoin(F.broadcast(ratios)).withColumn("score", score).drop("ratios")  # one row
-    return text_counts(scored).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
+    counted = written(text_counts(docs.select("doc_id", "text")).drop("text"), "text-counts")
+    ratios = written(log_ratios(counted, trusted), "log-ratios")
+    # The row number keeps repeated documents apart; each text's ratios are
+    # summed where it is read, before anything is shuffled.
+    rest = [c for c in counted.columns if c != "buckets"]
+    scored = (
+        counted.withColumn("_row", F.monotonically_increasing_id())
+        .select("_row", *rest, F.explode_outer("buckets").alias("bucket"))
+        .join(F.broadcast(ratios), "bucket", "left")
+        .groupBy("_row", *rest).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
+    )
+    return scored.drop("_row").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -136,4 +148,4 @@ def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Quality counts and verdict for all documents."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
     trusted = trusted_documents(spark.read.parquet(table_path(tables, "labels")))
-    return apply_quality_rules(docs, trusted).drop("text")
+    return apply_quality_rules(docs, trusted)
