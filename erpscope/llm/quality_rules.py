@@ -18,8 +18,8 @@ from erpscope.llm.storage import written
 from erpscope.sources.tables import table_path
 
 BUCKETS = 1 << 14
-# Mean log ratio that a text needs, and what each bucket counts in advance.
-LEAST_SCORE, PRIOR = -0.1, 1.0
+# Mean log ratio that a text needs.
+LEAST_SCORE = -0.1
 # Trusted texts that the target distribution is counted from, at most.
 TRUSTED_SAMPLE = 20_000
 # ASCII white space, which separates words.
@@ -108,12 +108,12 @@ def log_ratios(counted: DataFrame, trusted: DataFrame) -> DataFrame:
     counts = (
         counted.select("doc_id", "buckets").join(F.broadcast(good), "doc_id", "left")
         .select("_good", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket").agg((F.count("*") + PRIOR).alias("raw"), (F.count("_good") + PRIOR).alias("good"))
-    )
-    shift = counts.agg(F.log(F.sum("raw") / F.sum("good")).alias("shift"))
-    return counts.crossJoin(F.broadcast(shift)).select(  # one row
-        "bucket", (F.log(F.col("good") / F.col("raw")) + F.col("shift")).alias("ratio")
+        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_good").alias("good"))
     )
+    total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
+    # BUCKETS extra n-grams, spread like the corpus, keep rare ones near zero.
+    likeness = (F.col("good") * F.col("all_raw") / F.col("raw") + BUCKETS) / (F.col("all_good") + BUCKETS)
+    return counts.crossJoin(F.broadcast(total)).select("bucket", F.log(likeness).alias("ratio"))  # one row
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -121,7 +121,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float
 
     ``score`` is the mean log ratio of the text's n-grams, 0 without any. A
     text is kept if it passes the base rules and scores ``least_score`` or
-    more. Without trusted texts all ratios are nearly equal. A repeated row of
+    more. Without trusted texts all ratios are 0. A repeated row of
     ``docs`` gives one row for each.
     """
     counted = written(text_counts(docs.select("doc_id", "text")).drop("text"), "text-counts")
