@@ -100,10 +100,12 @@ def extract_quarantine(spark: SparkSession, source) -> DataFrame:
 
 
 def extract_profile(spark: SparkSession, source) -> DataFrame:
-    """Rows and columns of the landed extract, read with its declared schema."""
+    """Rows of the landed extract, and how many columns its file holds."""
     raw = _raw(spark, source)
+    given = isinstance(source, (Tables, DataFrame))
+    stored = raw if given else spark.read.parquet(extract_path(str(source)))
     return raw.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "n_rows", F.lit(len(raw.columns)).cast("int").alias("n_columns")
+        "n_rows", F.lit(len(stored.columns)).cast("int").alias("n_columns")
     )
 
 

@@ -143,8 +143,9 @@ def scope_predicate(t: Tables, flt: FrameFilter) -> Column:
     if start is not None and end is not None:
         lo = ntz_literal(_as_midnight(start))
         hi = ntz_literal(_as_midnight(end))
-        pred = pred & (F.col("order_date") >= lo) & (F.col("order_date") <= hi)
-    return pred
+        return pred & (F.col("order_date") >= lo) & (F.col("order_date") <= hi)
+    # One date alone sets no range, but rows without a date never pass.
+    return pred & F.col("order_date").isNotNull() if start is not None or end is not None else pred
 
 
 class EmptyScopeError(ValueError):
@@ -167,7 +168,7 @@ def scoped_frame(t: Tables, flt: FrameFilter | None = None, check_empty: bool =
     flt = flt or FrameFilter()
     pred = scope_predicate(t, flt)
     if check_empty and scope_is_empty(t, pred):
-        raise EmptyScopeError("no records match the current filters")
+        raise EmptyScopeError(f"no records match {flt}")
     return build_wide(t).filter(pred)
 
 

@@ -140,19 +140,24 @@ def late_rate_by_shipping_mode(spark: SparkSession, source) -> DataFrame:
 def top_customers_by_spend(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """The n customers with the highest lifetime spend.
 
-    Lines are reduced to per-order totals first; the per-order rows meet
-    customers, so the largest table never travels with customer columns.
+    Sales are summed per customer id before customers are read, so an account
+    with very many orders is one row when it meets its names. A customer row
+    that stands there several times counts its sales as often.
     """
     t = as_tables(spark, source)
     per_order = order_line_totals(t.order_items)
     orders = t.sales_orders.select("order_id", "customer_id")
-    cust = t.customers.select("customer_id", "fname", "lname", "segment", "country")
-    joined = orders.join(per_order, "order_id").join(cust, "customer_id")
-    g = joined.groupBy("customer_id", "fname", "lname", "segment", "country").agg(
+    spent = orders.join(per_order, "order_id").groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("sales_sum").alias("spend"),
         F.sum("sales_n").alias("lines_n"),
     )
+    cust = t.customers.groupBy("customer_id", "fname", "lname", "segment", "country").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    g = spent.join(cust, "customer_id").withColumns(
+        {"spend": F.col("spend") * F.col("copies"), "lines_n": F.col("lines_n") * F.col("copies")}
+    )
     g = g.select(
         "customer_id",
         full_name(F.col("fname"), F.col("lname")).alias("customer_name"),

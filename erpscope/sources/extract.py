@@ -29,8 +29,6 @@ def read_extract(
     file's header after normalising both. Values that do not convert become
     null (``try_cast``) and are caught later by the quarantine rules.
     """
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"extract input not found: {path}")
     try:
         if fmt == "csv":
             df = (

@@ -16,7 +16,6 @@ checkpoint folder under the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import os
 import re
@@ -52,19 +51,24 @@ def read_stream(
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one streaming job over given inputs (checkpoint and outputs)."""
-    digest = hashlib.sha1("|".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
-    root = checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "streams", f"{job}-{digest}")
+    digest = hashlib.sha1("|".join(p.rstrip("/") for p in inputs).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_dir(spark), "streams", f"{job}-{digest}")
+
+
+def _complete(pattern: str) -> list[str]:
+    """Sorted folders matching ``pattern``, on any storage, whose write has finished."""
+    session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    marks = session._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    store = marks.getFileSystem(session.sparkContext._jsc.hadoopConfiguration())
+    return sorted(m.getPath().getParent().toString() for m in store.globStatus(marks) or [])
 
 
 def _finished(out: str) -> dict[int, str]:
     """One finished attempt folder per batch id (attempts of a batch are identical)."""
     found: dict[int, str] = {}
-    for d in sorted(glob.glob(os.path.join(out, "batch=*"))):
+    for d in _complete(f"{out}/batch=*"):
         m = re.search(r"batch=(\d+)-", os.path.basename(d))
-        if m and os.path.exists(os.path.join(d, "_SUCCESS")):
+        if m:
             found.setdefault(int(m.group(1)), d)
     return found
 
@@ -178,9 +182,9 @@ def read_changes(
 
 def _compactions(out: str) -> dict[int, str]:
     found: dict[int, str] = {}
-    for d in sorted(glob.glob(os.path.join(out + "-compact", "upto=*"))):
+    for d in _complete(f"{out}-compact/upto=*"):
         m = re.search(r"upto=(\d+)-", os.path.basename(d))
-        if m and os.path.exists(os.path.join(d, "_SUCCESS")):
+        if m:
             found.setdefault(int(m.group(1)), d)
     return found
 

@@ -10,7 +10,7 @@ from tests.rows import d, make
 def test_round_trip_keeps_blanks_quotes_and_text(spark, scratch):
     # Made-up product rows with awkward text.
     rows = [
-        dict(product_id=1, product_name="Smart watch ", category_name="Health and Beauty ", price=d("9.99")),
+        dict(product_id=1, product_name="Desk lantern ", category_name="Bath and Linen ", price=d("9.99")),
         dict(product_id=2, product_name='He said "hi", ok', category_name="Two  blanks", price=d("0.10")),
         dict(product_id=3, product_name="  lead", category_name="Peña, Zoë", price=None),
         dict(product_id=4, product_name="", category_name=None, department_name="line\nbreak"),

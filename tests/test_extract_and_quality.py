@@ -126,3 +126,14 @@ def test_nan_amounts_are_quarantined_not_cast(spark):
     q = sorted((r.landing_seq, r.reason) for r in exj.extract_quarantine(spark, t).collect())
     assert q == [(1, "amount_range"), (2, "rate_range")]
     assert exj.normalise_order_items(spark, t).count() == 0
+
+
+def test_profile_counts_the_columns_of_the_file(spark, scratch):
+    from erpscope.plans.extract_jobs import extract_profile
+    from erpscope.schemas import RAW_SUPPLY_LINES
+
+    # One column more than the jobs read.
+    rows = spark.createDataFrame([], RAW_SUPPLY_LINES).selectExpr("*", "1 AS note")
+    rows.write.parquet(f"{scratch}/raw_supply_lines.parquet")
+    found = extract_profile(spark, scratch).first()
+    assert (found.n_rows, found.n_columns) == (0, len(RAW_SUPPLY_LINES.fields) + 1)

@@ -27,7 +27,7 @@ def _item(iid, oid, pid=1, sales="10.00", **kw):
 
 
 # Products, customers and orders below are made up for the tests.
-PRODUCTS = [dict(product_id=1, product_name="Smart watch ", category_id=13, category_name="Electronics",
+PRODUCTS = [dict(product_id=1, product_name="Desk lantern ", category_id=13, category_name="Electronics",
                  department_id=1, department_name="Tech", price=d("10.00")),
             dict(product_id=2, product_name="Tent", category_id=37, category_name="Electronics",
                  department_id=2, department_name="Outdoors ", price=d("20.00")),

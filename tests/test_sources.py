@@ -44,9 +44,9 @@ def test_clean_table_csv_maps_null_tokens_and_types(spark, scratch):
     path = os.path.join(scratch, "products.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(" Product_Id ,PRODUCT_NAME,category_id,category_name,department_id,department_name,price\n")
-        fh.write("1,Smart watch ,13,Electronics,1,Tech,59.99000168\n")
+        fh.write("1,Desk lantern ,13,Electronics,1,Tech,41.25000168\n")
         fh.write("2,NA,x,n/a,2, ,\n")
     df = read_table_csv(spark, path, "products")
     rows = {r.product_id: r for r in df.collect()}
-    assert rows[1].product_name == "Smart watch " and str(rows[1].price) == "59.99"
+    assert rows[1].product_name == "Desk lantern " and str(rows[1].price) == "41.25"
     assert rows[2].product_name is None and rows[2].category_id is None and rows[2].department_name is None

@@ -133,3 +133,11 @@ def test_compaction_between_runs_keeps_the_merge(spark, scratch):
     exs.run_extract_changes(spark, landing, work, max_files=1)
     t = Tables(spark, base)
     _same(exs.merged_table(spark, base, work, "order_items"), exj.merge_order_items(spark, t))
+
+
+def test_job_folder_does_not_depend_on_the_working_directory(spark, scratch, monkeypatch):
+    from erpscope.streaming.io import job_dir
+
+    before = job_dir(spark, "job", "file:/tables/orders")
+    monkeypatch.chdir(scratch)
+    assert job_dir(spark, "job", "file:/tables/orders/") == before
