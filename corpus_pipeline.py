@@ -35,9 +35,15 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Repeated rows of that document are reduced to one.
+    """
     groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*_columns(docs))
+    kept = written(groups.filter("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
+    once = docs.join(kept.filter("count = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(*_columns(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +74,11 @@ def _columns(docs: DataFrame) -> list:
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents below ``sf_dir``; returns the packed pieces."""
+    """All stages over the documents below ``sf_dir``; returns the packed pieces.
+
+    Results name documents by doc_id, so rows without one are left out. A null
+    text counts as empty.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
