@@ -155,19 +155,22 @@ class EmptyScopeError(ValueError):
 def scope_is_empty(t: Tables, pred: Column) -> bool:
     """True when no frame row passes ``pred`` (a predicate on order columns).
 
-    A frame row exists exactly when some line's order passes, so the test is
-    a semi join of the passing orders' ids with the lines' order ids: two
-    narrow columns instead of the whole frame.
+    A frame row exists exactly when some line's order passes. A few passing
+    orders are looked up in the line scan first, without a shuffle; only if
+    none of them has a line are all passing orders joined.
     """
     passing = t.sales_orders.filter(pred).select("order_id")
-    return passing.join(t.order_items.select("order_id"), "order_id", "left_semi").isEmpty()
+    lines = t.order_items.select("order_id")
+    if not lines.join(F.broadcast(passing.limit(_NEWEST_PROBE)), "order_id", "left_semi").isEmpty():
+        return False
+    return passing.join(lines, "order_id", "left_semi").isEmpty()
 
 
 def scoped_frame(t: Tables, flt: FrameFilter | None = None, check_empty: bool = True) -> DataFrame:
     """The filtered frame; raises EmptyScopeError when nothing matches."""
     flt = flt or FrameFilter()
     pred = scope_predicate(t, flt)
-    if check_empty and scope_is_empty(t, pred):
+    if check_empty and t.fact(f"empty: {flt}", ["sales_orders", "order_items"], lambda: scope_is_empty(t, pred)):
         raise EmptyScopeError(f"no records match {flt}")
     return build_wide(t).filter(pred)
 

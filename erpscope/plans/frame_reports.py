@@ -33,7 +33,7 @@ def _scope(spark, source, markets=None, modes=None, start=None, end=None) -> Dat
         start=start,
         end=end,
     )
-    return scoped_frame(as_tables(spark, source), flt, check_empty=False)
+    return scoped_frame(as_tables(spark, source), flt)
 
 
 def _sum0(col: str) -> Column:
@@ -407,23 +407,23 @@ def customer_pareto(spark: SparkSession, source, **flt) -> DataFrame:
     return customer_pareto_of(_scope(spark, source, **flt)).drop("_n", "_rev")
 
 
-def pareto_curve_of(frame: DataFrame, points: int = 300) -> DataFrame:
-    p = customer_pareto_of(frame)
+def pareto_curve_of(ranked: DataFrame, points: int = 300) -> DataFrame:
+    """Points of the curve from the result of ``customer_pareto_of``."""
     k = F.greatest(F.lit(1), F.floor(F.col("_n") / points))
-    return p.filter((F.col("rank_no") - 1) % k == 0).select(
+    return ranked.filter((F.col("rank_no") - 1) % k == 0).select(
         "customer_id", "rank_no", "cust_pct", "cum_revenue_pct"
     )
 
 
 def pareto_curve(spark: SparkSession, source, points: int = 300, **flt) -> DataFrame:
     """About ``points`` evenly spaced points of the customer concentration curve."""
-    return pareto_curve_of(_scope(spark, source, **flt), points)
+    return pareto_curve_of(customer_pareto_of(_scope(spark, source, **flt)), points)
 
 
-def concentration_summary_of(frame: DataFrame) -> DataFrame:
-    p = customer_pareto_of(frame)
+def concentration_summary_of(ranked: DataFrame) -> DataFrame:
+    """Concentration figures from the result of ``customer_pareto_of``."""
     top = F.col("rank_no") * 5 <= F.col("_n")
-    return p.agg(
+    return ranked.agg(
         F.coalesce(F.sum(F.when(top, F.col("_rev"))), F.lit(0)).alias("_top"),
         F.sum("_rev").alias("_all"),
         F.count_if(F.col("orders") > 1).alias("_rep"),
@@ -438,7 +438,7 @@ def concentration_summary_of(frame: DataFrame) -> DataFrame:
 
 def concentration_summary(spark: SparkSession, source, **flt) -> DataFrame:
     """Revenue share of the top fifth of customers, repeat share, orders per customer."""
-    return concentration_summary_of(_scope(spark, source, **flt))
+    return concentration_summary_of(customer_pareto_of(_scope(spark, source, **flt)))
 
 
 # ------------------------------------------------------------ display formats

@@ -292,7 +292,7 @@ def delivery_by_region(spark: SparkSession, source, n: int = 15) -> DataFrame:
         mean_half_up(F.col("days_for_shipment_scheduled")).alias("avg_scheduled_days"),
         mean_half_up(_delay_days()).alias("avg_delay_days"),
     )
-    g = g.withColumn("_rate", F.col("_late").cast(DecimalType(24, 0)) * 100 / F.col("total_orders"))
+    g = g.withColumn("_rate", F.col("_late").cast(DecimalType(18, 0)) / F.col("total_orders").cast(DecimalType(18, 0)))
     ranked = top_k(g, n, [F.desc_nulls_first("_rate"), F.asc_nulls_last("order_region")])
     return ranked.select(
         "order_region",

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope import schemas
 from erpscope.plans import extract_jobs as ex
+from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as fr
 from erpscope.plans import order_reports as orq
 from erpscope.plans import quality as dq
@@ -48,6 +50,17 @@ ORDER_REPORTS = {
     "discount_band_by_category": orq.discount_band_by_category,
     "region_mode_delivery": orq.region_mode_delivery,
     "loss_lines": orq.loss_lines,
+    "approx_distinct_customers_by_market": orq.approx_distinct_customers_by_market,
+    "approx_distinct_orders_by_category": orq.approx_distinct_orders_by_category,
+    "delivery_status_by_mode": orq.delivery_status_by_mode,
+    "segment_market_revenue": orq.segment_market_revenue,
+    "discount_band_by_market": orq.discount_band_by_market,
+    "customer_repeat_interval": orq.customer_repeat_interval,
+    "delivery_delay_distribution": orq.delivery_delay_distribution,
+    "late_delivery_by_payment_type": ex.late_delivery_by_payment_type,
+    "filter_domains": frm.filter_domains,
+    "scope_share": frm.scope_share,
+    "quality_report": dq.quality_report,
 }
 
 FRAME_REPORTS = {
@@ -66,19 +79,34 @@ FRAME_REPORTS = {
     "margin_by_department": fr.margin_by_department_of,
     "worst_products": fr.worst_products_of,
     "findings": fr.findings_of,
-    "customer_pareto": fr.customer_pareto_of,
     "revenue_per_customer_by_segment": fr.revenue_per_customer_by_segment_of,
     "top_customers_frame": fr.top_customers_frame_of,
 }
 
+# Reports on the ranked customers, which are computed once for all of them.
+RANKED_REPORTS = {
+    "customer_pareto": lambda ranked: ranked.drop("_n", "_rev"),
+    "pareto_curve": fr.pareto_curve_of,
+    "concentration_summary": fr.concentration_summary_of,
+}
+
 TABLES = ["customers", "products", "sales_orders", "order_items"]
 
 
+def _frame_reports(scope: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """(name, result) of every report on the analysis frame."""
+    for name, report in FRAME_REPORTS.items():
+        yield name, report(scope)
+    ranked = fr.customer_pareto_of(scope)
+    for name, report in RANKED_REPORTS.items():
+        yield name, report(ranked)
+
+
 def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFrame:
     """Register the four tables and every report as temporary views.
 
-    Views are lazy plans: a reporting tool that reads one runs its plan, so
-    registering costs only the small default-scope lookups. The frame reports
+    Views are lazy plans: a reporting tool that reads one runs its plan. Only
+    the customer ranking is computed while registering. The frame reports
     share one default-scope plan; nothing frame-sized is cached in the
     session. Returns one row per view with its column count.
     """
@@ -91,10 +119,7 @@ def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFram
         df.createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "report", len(df.columns)))
     scope = fr.scoped_frame(t, check_empty=False)
-    for name, fn in FRAME_REPORTS.items():
-        df = fn(scope)
-        if name == "customer_pareto":
-            df = df.drop("_n", "_rev")
+    for name, df in _frame_reports(scope):
         df.createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "report", len(df.columns)))
     return spark.createDataFrame(rows, "view_name string, kind string, n_columns int")
@@ -165,17 +190,15 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     save("tables", "quality_rejects", rejects)
     for load in loads.values():
         load.unpersist()
-    tables = Tables.of(spark, **{
+    tables = Tables.of(spark, raw_supply_lines=raw, **{
         n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in loaded_paths.items()
     })
     for name, fn in ORDER_REPORTS.items():
         save("reports", name, fn(spark, tables))
     scope = fr.scoped_frame(tables, check_empty=False).persist()
-    for name, fn in FRAME_REPORTS.items():
-        df = fn(scope)
-        save("reports", name, df.drop("_n", "_rev") if "_n" in df.columns else df)
+    for name, df in _frame_reports(scope):
+        save("reports", name, df)
     scope.unpersist()
-    save("reports", "quality_report", dq.quality_report_of(tables))
     for step, name, _ in written:
         spark.read.parquet(os.path.join(out, step, f"{name}.parquet")).createOrReplaceTempView(
             name if step in ("reports", "tables") else f"{step}_{name}"

@@ -7,9 +7,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from erpscope import schemas
+from erpscope.functions.dates import EXTRACT_TIME_FORMAT, parse_time
+from erpscope.sources.csv_io import CSV_OPTIONS
+from erpscope.sources.extract import extract_path, normalise_header, read_extract
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -77,37 +81,54 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Fields of a clean-table CSV that mean "no value", compared exactly.
+CSV_NULLS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def read_table_csv(
-    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
+    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8", time_format: str = EXTRACT_TIME_FORMAT
 ) -> DataFrame:
     """Read one clean table from a CSV file with a header, typed as declared.
 
-    Header names are matched after trimming and upper-casing. Fields are read
-    as text; empty, blank-only and the usual missing-value markers become
-    null (a CSV reader knows only one null token), then each column is cast
-    to its declared type, values that do not convert becoming null.
+    Header names are matched after trimming and upper-casing. A field that
+    equals one of CSV_NULLS is null; other text stays as it is. Whole numbers
+    may end in ``.0``. Times are written as ``time_format``. Values that do not
+    convert become null. A missing file raises an error that names it.
     """
-    from erpscope.functions.text import clean_text
-    from erpscope.sources.extract import normalise_header
-
     schema = schemas.TABLE_SCHEMAS[name]
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"input table {name!r} not found at {path}")
-    raw = (
-        spark.read.option("header", True).option("encoding", encoding).option("multiLine", True)
-        .option("escape", '"').option("inferSchema", False).csv(path)
-    )
+    try:
+        raw = spark.read.options(**CSV_OPTIONS | {"encoding": encoding, "emptyValue": ""}).csv(path)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"input table {name!r} not found at {path}: {err}") from err
     by_name = {normalise_header(c): c for c in raw.columns}
     cols = []
     for f in schema.fields:
         src = by_name.get(normalise_header(f.name))
         if src is None:
             raise ValueError(f"table {name!r} at {path} lacks column {f.name!r}")
-        text = clean_text(F.col(f"`{src}`"))
-        cols.append(text.try_cast(f.dataType).alias(f.name))
+        text = F.col(f"`{src}`")
+        value = F.when(~text.isin(CSV_NULLS), text)
+        if isinstance(f.dataType, TimestampNTZType):
+            value = parse_time(value, time_format)
+        elif isinstance(f.dataType, IntegralType):
+            value = F.regexp_replace(value, r"\.0+$", "").try_cast(f.dataType)
+        else:
+            value = value.try_cast(f.dataType)
+        cols.append(value.alias(f.name))
     return raw.select(*cols)
 
 
+def csv_tables(spark: SparkSession, folder: str, time_format: str = EXTRACT_TIME_FORMAT) -> "Tables":
+    """The four order tables from ``<table>.csv`` files of a folder."""
+    names = ["products", "customers", "sales_orders", "order_items"]
+    return Tables.of(spark, **{
+        n: read_table_csv(spark, os.path.join(folder, f"{n}.csv"), n, time_format=time_format) for n in names
+    })
+
+
 @dataclass
 class Tables:
     """The order tables of one data source, read lazily on first use."""
@@ -158,8 +179,6 @@ class Tables:
     @property
     def raw_supply_lines(self) -> DataFrame:
         if "raw_supply_lines" not in self.frames and self.base_dir is not None:
-            from erpscope.sources.extract import extract_path, read_extract
-
             self.frames["raw_supply_lines"] = read_extract(self.spark, extract_path(self.base_dir))
         return self.get("raw_supply_lines")
 
