@@ -50,6 +50,10 @@ ORDER_REPORTS = {
     "discount_band_by_category": orq.discount_band_by_category,
     "region_mode_delivery": orq.region_mode_delivery,
     "loss_lines": orq.loss_lines,
+}
+
+# Reports offered as views only; a refresh does not write them.
+VIEW_REPORTS = {
     "approx_distinct_customers_by_market": orq.approx_distinct_customers_by_market,
     "approx_distinct_orders_by_category": orq.approx_distinct_orders_by_category,
     "delivery_status_by_mode": orq.delivery_status_by_mode,
@@ -114,7 +118,7 @@ def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFram
     for name in TABLES:
         t.get(name).createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "table", len(t.get(name).columns)))
-    for name, fn in ORDER_REPORTS.items():
+    for name, fn in (ORDER_REPORTS | VIEW_REPORTS).items():
         df = fn(spark, t)
         df.createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "report", len(df.columns)))
@@ -190,7 +194,7 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     save("tables", "quality_rejects", rejects)
     for load in loads.values():
         load.unpersist()
-    tables = Tables.of(spark, raw_supply_lines=raw, **{
+    tables = Tables.of(spark, **{
         n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in loaded_paths.items()
     })
     for name, fn in ORDER_REPORTS.items():
@@ -199,6 +203,7 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     for name, df in _frame_reports(scope):
         save("reports", name, df)
     scope.unpersist()
+    save("reports", "quality_report", dq.quality_report_of(tables))
     for step, name, _ in written:
         spark.read.parquet(os.path.join(out, step, f"{name}.parquet")).createOrReplaceTempView(
             name if step in ("reports", "tables") else f"{step}_{name}"
