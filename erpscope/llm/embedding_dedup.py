@@ -2,8 +2,10 @@
 
 A bounded sample trains coarse centroids and, for the residuals to them, one
 codebook per subspace. Every vector is stored in the inverted list of its
-nearest centroid and visits all lists whose border lies within ``slack``. In a
-list, table lookups give each visitor's distance to the quantised members.
+nearest centroid and visits all lists whose border lies within half the largest
+distance of a link. Of two linked vectors in different lists, at least one is
+that close to the border between them, so every link is met. In a list, table
+lookups give each visitor's distance to the quantised members.
 That distance less the member's own quantisation error is a lower bound, so
 only pairs that may reach the threshold get an exact cosine.
 
@@ -129,17 +131,17 @@ def _compare(block: pd.DataFrame, quantiser: Quantiser, slack: float, least: flo
     return pd.DataFrame({"vec_id": ids[hit], "links": links[hit], "low": low[hit]})
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, slack: float = 0.12) -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors link if their cosine, in double precision, is at least ``least``.
     n_links counts the other vectors linked directly, component_id is the
     smallest vec_id that links lead to, and kept marks that vector itself.
     Null and zero vectors, vectors with a null or non-finite component, and
-    vectors of another length than most have no links. ``slack`` is how far
-    beyond a list's border a vector still visits it. Other columns are ignored.
+    vectors of another length than most have no links. Other columns are ignored.
     """
     spark = vectors.sparkSession
+    slack = np.sqrt(2 - 2 * least) / 2 + 1e-6  # the excess covers rounding
     values = F.col("embedding").cast("array<double>")
     sound = ~F.exists(values, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
     # Dividing by the largest component first keeps very large and small vectors exact.

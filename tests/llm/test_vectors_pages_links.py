@@ -41,9 +41,8 @@ def test_vector_links_equal_brute_force(spark):
     linked = unit @ unit.T >= 0.95
     np.fill_diagonal(linked, False)
     want = groups_of(len(x), np.argwhere(linked).tolist())
-    count = sum(found[i].n_links for i in range(len(x)))
-    assert 0.98 * linked.sum() <= count <= linked.sum()
-    assert np.mean([found[i].component_id == want[i] for i in range(len(x))]) > 0.98
+    assert [found[i].n_links for i in range(len(x))] == linked.sum(1).tolist()
+    assert [found[i].component_id for i in range(len(x))] == want
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1005))
     assert len(found) == len(data) and similar_vectors(frame.limit(0)).count() == 0
 
