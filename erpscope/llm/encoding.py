@@ -24,11 +24,12 @@ _AFTER_WORD = r"(\p{L})([^\p{L}\p{M}])"
 # The class lists Unicode white space, as RE2 writes it.
 _BEFORE_SPACE = r"([^\s\v\x{1c}-\x{1f}\x{85}\p{Z}\x00]) "
 # Pieces, and ids of pieces, remembered between batches of one Python worker.
-_REMEMBERED, _REMEMBERED_IDS = 1_000_000, 8_000_000
+# The first ones hold nearly all common words; later ones are mostly rare.
+_REMEMBERED, _REMEMBERED_IDS = 500_000, 4_000_000
 # Pieces given to the library in one call.
 _TOGETHER = 1000
 # Characters of text handled at once in a worker.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 
 EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -42,9 +43,6 @@ class PieceEncoder:
 
     def __init__(self, encode: EncodePieces) -> None:
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._place: dict[str, int] = {}
         self._start, self._size = np.zeros(1024, np.int64), np.zeros(1024, np.int32)
         self._ids, self._used = np.zeros(4096, np.uint32), 0
@@ -76,8 +74,8 @@ class PieceEncoder:
         ends = lists.offsets.to_numpy()
         coded = lists.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()
-        if len(self._place) > _REMEMBERED or self._used > _REMEMBERED_IDS:
-            self._forget()
+        used = self._used
+        full = len(self._place) > _REMEMBERED or used > _REMEMBERED_IDS
         new = [p for p in pieces if p not in self._place]
         if new:
             self._learn(new)
@@ -85,7 +83,12 @@ class PieceEncoder:
         use = place[coded.indices.to_numpy()]
         size = self._size[use].astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(size)])[ends - ends[0]]
-        return gather(self._ids, self._start[use], size), bounds
+        ids = gather(self._ids, self._start[use], size)
+        if full:  # the new pieces served this call only
+            for piece in new:
+                del self._place[piece]
+            self._used = used
+        return ids, bounds
 
     def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As above where some texts hold the cut mark: those are encoded uncut."""
@@ -112,13 +115,18 @@ def _room(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each part holds about SLICE_CHARS bytes of text at most."""
+    """Cut a record batch so that each part holds about SLICE_CHARS bytes of text at most.
+
+    Afterwards Arrow's free memory goes back to the system: a Python worker
+    waits for its next task beside the executor's JVM, which may need it.
+    """
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(size) // SLICE_CHARS
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
