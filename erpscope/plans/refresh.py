@@ -1,9 +1,9 @@
 """Scheduled refresh, reporting views and result export.
 
 ``scheduled_refresh`` is the one-run entry point of the weekly cycle: it
-lands the extract, writes the quarantine, merges the extract into the
-tables, loads the typed tables (writing the rejects), rebuilds every report
-from the loaded tables and registers all of them as views. Every step
+lands the extract, writes the quarantine, normalises the extract once, merges
+it into the tables, loads the typed tables (writing the rejects), rebuilds
+every report from them and registers all outputs as views. Every step
 writes to folders under the run folder with overwrite, and the merges are
 idempotent by key, so a run that restarts after a stop applies the extract
 once.
@@ -14,11 +14,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope import schemas
+from erpscope.operators.upsert import upsert
 from erpscope.plans import extract_jobs as ex
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as fr
@@ -50,10 +52,6 @@ ORDER_REPORTS = {
     "discount_band_by_category": orq.discount_band_by_category,
     "region_mode_delivery": orq.region_mode_delivery,
     "loss_lines": orq.loss_lines,
-}
-
-# Reports offered as views only; a refresh does not write them.
-VIEW_REPORTS = {
     "approx_distinct_customers_by_market": orq.approx_distinct_customers_by_market,
     "approx_distinct_orders_by_category": orq.approx_distinct_orders_by_category,
     "delivery_status_by_mode": orq.delivery_status_by_mode,
@@ -96,6 +94,9 @@ RANKED_REPORTS = {
 
 TABLES = ["customers", "products", "sales_orders", "order_items"]
 
+# Reports written at the same time: most are short jobs that leave cores idle.
+WRITERS = 4
+
 
 def _frame_reports(scope: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """(name, result) of every report on the analysis frame."""
@@ -118,7 +119,7 @@ def register_views(spark: SparkSession, t: Tables, prefix: str = "") -> DataFram
     for name in TABLES:
         t.get(name).createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "table", len(t.get(name).columns)))
-    for name, fn in (ORDER_REPORTS | VIEW_REPORTS).items():
+    for name, fn in ORDER_REPORTS.items():
         df = fn(spark, t)
         df.createOrReplaceTempView(prefix + name)
         rows.append((prefix + name, "report", len(df.columns)))
@@ -168,25 +169,29 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     t = as_tables(spark, source)
     out = os.path.join(out_dir, uuid.uuid4().hex) if out_dir else _run_dir(spark, "refresh")
     written: list[tuple[str, str, int]] = []
+    views: dict[str, DataFrame] = {}
 
-    def save(step: str, name: str, df: DataFrame) -> str:
+    def save(step: str, name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(out, step, f"{name}.parquet")
         df.write.mode("errorifexists").parquet(path)
-        written.append((step, name, spark.read.parquet(path).count()))
-        return path
+        stored = spark.read.schema(df.schema).parquet(path)
+        written.append((step, name, stored.count()))
+        views[name if step in ("reports", "tables") else f"{step}_{name}"] = stored
+        return stored
 
-    raw = t.raw_supply_lines
+    raw = save("landed", "extract", t.raw_supply_lines)
     save("landed", "quarantine", ex.extract_quarantine_of(raw))
-    merged = {
-        "customers": ex.merge_customers(spark, t),
-        "sales_orders": ex.merge_orders(spark, t),
-        "order_items": ex.merge_order_items(spark, t),
-        "products": t.products,
-    }
-    merged_paths = {name: save("merged", name, df) for name, df in merged.items()}
-    merged_t = Tables.of(spark, **{n: spark.read.parquet(p) for n, p in merged_paths.items()})
-    loads = dq._loads(merged_t, persist=True)
-    loaded_paths = {name: save("tables", name, loads[name].accepted()) for name in TABLES}
+    good = ex.good_lines(raw)
+    merged = {"products": save("merged", "products", t.products)}
+    for name, normalise in {
+        "customers": ex.normalise_customers_of,
+        "sales_orders": ex.normalise_orders_of,
+        "order_items": ex.normalise_order_items_of,
+    }.items():
+        new = save("normalised", name, normalise(good))
+        merged[name] = save("merged", name, upsert(t.get(name), new, schemas.PRIMARY_KEYS[name]))
+    loads = dq._loads(Tables.of(spark, **merged), persist=True)
+    loaded = {name: save("tables", name, loads[name].accepted()) for name in TABLES}
     rejects = None
     for name in TABLES:
         r = loads[name].rejects()
@@ -194,20 +199,16 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     save("tables", "quality_rejects", rejects)
     for load in loads.values():
         load.unpersist()
-    tables = Tables.of(spark, **{
-        n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in loaded_paths.items()
-    })
-    for name, fn in ORDER_REPORTS.items():
-        save("reports", name, fn(spark, tables))
+    tables = Tables.of(spark, raw_supply_lines=raw, **loaded)
     scope = fr.scoped_frame(tables, check_empty=False).persist()
-    for name, df in _frame_reports(scope):
-        save("reports", name, df)
+    with ThreadPoolExecutor(WRITERS) as pool:
+        saves = [pool.submit(save, "reports", name, fn(spark, tables)) for name, fn in ORDER_REPORTS.items()]
+        saves += [pool.submit(save, "reports", name, df) for name, df in _frame_reports(scope)]
+        for done in saves:
+            done.result()
     scope.unpersist()
-    save("reports", "quality_report", dq.quality_report_of(tables))
-    for step, name, _ in written:
-        spark.read.parquet(os.path.join(out, step, f"{name}.parquet")).createOrReplaceTempView(
-            name if step in ("reports", "tables") else f"{step}_{name}"
-        )
+    for name, stored in views.items():
+        stored.createOrReplaceTempView(name)
     return spark.createDataFrame(written, "step string, name string, n_rows bigint").withColumn(
         "run_dir", F.lit(out)
     )

@@ -59,3 +59,7 @@ def test_scheduled_refresh_writes_every_step(spark, scratch):
     assert rows[("merged", "sales_orders")] >= rows[("tables", "sales_orders")]
     assert ("reports", "findings") in rows and rows[("reports", "findings")] == 1
     assert spark.sql("SELECT count(*) FROM quality_report").first()[0] == 36
+    assert rows[("reports", "late_delivery_by_payment_type")] > 0
+    # every report offered as a view is rebuilt by the run
+    views = rfr.bi_view_refresh(spark, sf_dir("sf0.001")).filter("kind = 'report'")
+    assert {name for step, name in rows if step == "reports"} == {r.view_name for r in views.collect()}
