@@ -2,8 +2,8 @@
 
 Text that people write is cheap for a tokenizer trained on text: each token
 covers several characters. Random strings are not. A long run of key
-characters with few characters per token is reported, unless it is a digest,
-an identifier or part of a known form.
+characters with few characters per token is reported, or the part of it that
+has few, unless it is a digest, an identifier or part of a known form.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from string import ascii_letters, digits
 
 import pyarrow as pa
 import tiktoken
@@ -30,13 +32,20 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # Strings tested for randomness: runs of key characters with a letter and a digit.
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_CHARS = 20
+SEPARATORS = "+/_=-"
+WORD = ascii_letters + digits
+_RUN = re.compile(rf"[A-Za-z0-9{SEPARATORS}]{{{LEAST_CHARS},}}")
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.I)
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
+# Either of them between separators.
+_HARMLESS = re.compile(rf"(?<![A-Za-z0-9])(?:{_UUID.pattern}|{_DIGEST.pattern})(?![A-Za-z0-9])", re.I)
 # Words and numbers joined by separators, such as file names, dates and versions.
 _IDENTIFIER = re.compile(r"(?:[A-Za-z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z]+|[0-9]+))*[0-9]{0,4}[-_/+=]*")
 # Random base64 has about 1.4 characters per token, prose over 3.
 MOST_CHARS_PER_TOKEN = 2.0
+# Text with so many characters more than that for its tokens ends a random string.
+READABLE_CHARS = 8
 
 
 @lru_cache(maxsize=2)
@@ -54,19 +63,82 @@ def known_forms(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _gaps(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What ``spans``, ordered by start, leave of start to end."""
+    for a, b in spans:
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
+def _looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    if len(string) < LEAST_CHARS or not any(map(str.isdigit, string)) or not any(map(str.isalpha, string)):
+        return False
+    if _DIGEST.fullmatch(string) or _UUID.fullmatch(string) or _IDENTIFIER.fullmatch(string):
+        return False
+    return len(string) < MOST_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string))
+
+
+def _dense_stretches(string: str, vocabulary: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """Longest stretches of tokens that are short on average, each ended by readable text."""
+    ends = [0, *accumulate(map(len, vocabulary.decode_tokens_bytes(vocabulary.encode_ordinary(string))))]
+    i = first = last = 0
+    total = most = 0.0
+    while i < len(ends) - 1:
+        total += MOST_CHARS_PER_TOKEN - (ends[i + 1] - ends[i])
+        i += 1
+        if total > most:
+            most, last = total, i
+        if total <= max(0.0, most - READABLE_CHARS) or i == len(ends) - 1:
+            if most:
+                yield ends[first], ends[last]
+                i = last
+            first = last = i
+            total = most = 0.0
+
+
+def _random_parts(run: str, vocabulary: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """Random-looking parts of a run that is readable on the whole, such as a path with a key in it.
+
+    A part reaches to the next separators, as a key may begin with letters
+    that form a word, unless that makes it readable.
+    """
+    for start, end in _gaps(0, len(run), [m.span() for m in _HARMLESS.finditer(run)]):
+        done = tested = start
+        for a, b in _dense_stretches(run[start:end], vocabulary):
+            a = max(start + a, done)
+            stretch = run[a:start + b].strip(SEPARATORS)
+            a = run.index(stretch, a)
+            b = a + len(stretch)
+            if stretch and b > tested:
+                first = done + len(run[done:a].rstrip(WORD).rstrip(SEPARATORS))
+                last = end - len(run[b:end].lstrip(WORD).lstrip(SEPARATORS))
+                # A key may begin or end with separators; the outermost one belongs to the readable text.
+                first += first > 0 and run[first] in SEPARATORS
+                last -= last < len(run) and run[last - 1] in SEPARATORS
+                tested = last
+                if _looks_random(run[first:last], vocabulary):
+                    yield first, last
+                    done = last
+                    continue
+            if _looks_random(stretch, vocabulary):
+                yield a, b
+                done = b
+
+
 def random_strings(text: str, vocabulary: tiktoken.Encoding, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Spans of random-looking strings that touch no known form."""
     found = []
     for m in _RUN.finditer(text):
         run = m[0]
-        if run.isalpha() or not any(c.isdigit() for c in run) or not any(c.isalpha() for c in run):
-            continue
-        if _DIGEST.fullmatch(run) or _UUID.fullmatch(run) or _IDENTIFIER.fullmatch(run):
-            continue
         if any(a < m.end() and m.start() < b for a, b, _ in known):
             continue
-        if len(run) < MOST_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(run)):
+        if _looks_random(run, vocabulary):
             found.append((m.start(), m.end(), "random"))
+        elif any(map(str.isdigit, run)) and not _IDENTIFIER.fullmatch(run):
+            found += [(m.start() + a, m.start() + b, "random") for a, b in _random_parts(run, vocabulary)]
     return found
 
 
