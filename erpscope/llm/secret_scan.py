@@ -3,7 +3,7 @@
 Text that people write is cheap for a tokenizer trained on text: each token
 covers several characters. Random strings are not. A long run of key
 characters with few characters per token is reported, or the part of it that
-has few, unless it is a digest, an identifier or part of a known form.
+has few, unless it is a digest, an identifier or in a known form.
 """
 
 from __future__ import annotations
@@ -129,16 +129,15 @@ def _random_parts(run: str, vocabulary: tiktoken.Encoding) -> Iterator[tuple[int
 
 
 def random_strings(text: str, vocabulary: tiktoken.Encoding, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Spans of random-looking strings that touch no known form."""
+    """Spans of random-looking strings outside the known forms."""
     found = []
-    for m in _RUN.finditer(text):
-        run = m[0]
-        if any(a < m.end() and m.start() < b for a, b, _ in known):
-            continue
-        if _looks_random(run, vocabulary):
-            found.append((m.start(), m.end(), "random"))
-        elif any(map(str.isdigit, run)) and not _IDENTIFIER.fullmatch(run):
-            found += [(m.start() + a, m.start() + b, "random") for a, b in _random_parts(run, vocabulary)]
+    for start, end in _gaps(0, len(text), [(a, b) for a, b, _ in known]):
+        for m in _RUN.finditer(text, start, end):
+            run = m[0]
+            if _looks_random(run, vocabulary):
+                found.append((m.start(), m.end(), "random"))
+            elif any(map(str.isdigit, run)) and not _IDENTIFIER.fullmatch(run):
+                found += [(m.start() + a, m.start() + b, "random") for a, b in _random_parts(run, vocabulary)]
     return found
 
 
