@@ -20,8 +20,6 @@ from erpscope.sources.tables import table_path
 BUCKETS = 1 << 14
 # Mean log ratio that a text needs.
 LEAST_SCORE = -0.1
-# Trusted texts that the target distribution is counted from, at most.
-TRUSTED_SAMPLE = 20_000
 # ASCII white space, which separates words.
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -102,14 +100,13 @@ def log_ratios(counted: DataFrame, trusted: DataFrame) -> DataFrame:
     """(bucket, ratio): log(trusted share / corpus share) of every bucket that occurs.
 
     ``counted`` has doc_id and buckets. ``trusted`` has the doc_id of trusted
-    texts, at most TRUSTED_SAMPLE of them. There are at most BUCKETS rows.
+    texts, however many. There are at most BUCKETS rows.
     """
-    good = trusted.select("doc_id").distinct().withColumn("_good", F.lit(1))
-    counts = (
-        counted.select("doc_id", "buckets").join(F.broadcast(good), "doc_id", "left")
-        .select("_good", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_good").alias("good"))
-    )
+    def count(texts: DataFrame, name: str) -> DataFrame:
+        return texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+
+    good = counted.select("doc_id", "buckets").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    counts = count(counted, "raw").join(count(good, "good"), "bucket", "left").fillna(0, "good")
     total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
     # BUCKETS extra n-grams, spread like the corpus, keep rare ones near zero.
     likeness = (F.col("good") * F.col("all_raw") / F.col("raw") + BUCKETS) / (F.col("all_good") + BUCKETS)
@@ -139,9 +136,8 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """doc_id of a bounded, repeatable sample of the texts labelled as good."""
-    good = labels.filter("quality = 1 AND doc_id IS NOT NULL")
-    return good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE)
+    """doc_id of every text labelled as good."""
+    return labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:
