@@ -131,37 +131,13 @@ def _compare(block: pd.DataFrame, quantiser: Quantiser, slack: float, least: flo
     return pd.DataFrame({"vec_id": ids[hit], "links": links[hit], "low": low[hit]})
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """One row per vector: vec_id, n_links, component_id, kept.
-
-    Vectors link if their cosine, in double precision, is at least ``least``.
-    n_links counts the other vectors linked directly, component_id is the
-    smallest vec_id that links lead to, and kept marks that vector itself.
-    Null and zero vectors, vectors with a null or non-finite component, and
-    vectors of another length than most have no links. Other columns are ignored.
-    """
-    spark = vectors.sparkSession
+def _linked(units: DataFrame, least: float) -> DataFrame:
+    """(vec_id, n_links, component_id) of unit vectors that all have the same length."""
+    spark = units.sparkSession
     slack = np.sqrt(2 - 2 * least) / 2 + 1e-6  # the excess covers rounding
-    values = F.col("embedding").cast("array<double>")
-    sound = ~F.exists(values, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    # Dividing by the largest component first keeps very large and small vectors exact.
-    top = F.array_max(F.transform(values, F.abs))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, c: s + c * c))
-    units = written(
-        vectors.select("vec_id", values.alias("values"), F.when(sound & (top > 0), top).alias("top"))
-        .withColumn("scaled", F.when(F.col("top").isNotNull(), F.transform("values", lambda c: c / F.col("top"))))
-        .select("vec_id", F.transform("scaled", lambda c: c / norm + F.lit(0.0)).alias("unit")),
-        "unit-vectors",
-    )
-    alone = units.select("unit", "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    lengths = units.filter("unit is not null").groupBy(F.size("unit").alias("n")).count()
-    usual = lengths.orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return alone.drop("unit").withColumn("kept", F.lit(True))
-    fits = F.coalesce(F.size("unit") == usual["n"], F.lit(False)) & F.col("unit").isNotNull()
     # Equal vectors are compared once.
     distinct = written(
-        units.filter(fits).groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
     rows = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("unit").toPandas()
@@ -217,9 +193,38 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         ),
         "vector-groups",
     )
-    linked = units.filter(fits).join(result, "unit").select("vec_id", "n_links", "component_id")
-    rest = alone.filter(~fits)
-    return linked.union(rest.drop("unit")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return units.join(result, "unit").select("vec_id", "n_links", "component_id")
+
+
+def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """One row per vector: vec_id, n_links, component_id, kept.
+
+    Vectors link if their cosine, in double precision, is at least ``least``.
+    n_links counts the other vectors linked directly, component_id is the
+    smallest vec_id that links lead to, and kept marks that vector itself.
+    Null and zero vectors and vectors with a null or non-finite component have
+    no links, and only vectors of equal length link. Other columns are ignored.
+    """
+    values = F.col("embedding").cast("array<double>")
+    sound = ~F.exists(values, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    # Dividing by the largest component first keeps very large and small vectors exact.
+    top = F.array_max(F.transform(values, F.abs))
+    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, c: s + c * c))
+    units = written(
+        vectors.select("vec_id", values.alias("values"), F.when(sound & (top > 0), top).alias("top"))
+        .withColumn("scaled", F.when(F.col("top").isNotNull(), F.transform("values", lambda c: c / F.col("top"))))
+        .select("vec_id", F.transform("scaled", lambda c: c / norm + F.lit(0.0)).alias("unit")),
+        "unit-vectors",
+    )
+    size = F.when(F.col("unit").isNotNull(), F.size("unit"))
+    # A vector that is the only one of its length has nothing to link to.
+    lengths = [r["n"] for r in units.groupBy(size.alias("n")).count().filter("n IS NOT NULL AND count > 1").collect()]
+    found = units.filter(~F.coalesce(size.isin(lengths), F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    )
+    for n in sorted(lengths):
+        found = found.union(_linked(units.filter(size == n), least))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,6 +47,17 @@ def test_vector_links_equal_brute_force(spark):
     assert len(found) == len(data) and similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(4)
+    data = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 16)))]
+    short = rng.normal(size=8).tolist()
+    data += [(100, short), (101, short), (102, [-x for x in short]), (103, data[0][1]), (104, [1.0])]
+    found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    assert len(found) == len(data)
+    assert {i: found[i].component_id for i in range(100, 105)} == {100: 100, 101: 100, 102: 102, 103: 0, 104: 104}
+    assert {i for i in found if found[i].n_links} == {0, 100, 101, 103}
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>ü</p>" * 30
     pages = [(3, "http://a b\r\nc", long), (1, None, long), (2, "http://x", None), (4, "u", "short"), (5, "u", "short"), (6, "u", "\r\n\r\n" * 40)]
