@@ -62,6 +62,13 @@ class SequenceWriter:
         self._sink.close()
 
 
+def largest_id(tokenizer: str) -> int:
+    """The largest id in a file of the ``tokenizers`` library."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(tokenizer).get_vocab().values(), default=0)
+
+
 def write_sequences(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, length: int = 2048, wide: bool = False
 ) -> DataFrame:
@@ -70,10 +77,10 @@ def write_sequences(
     The index has doc_id, file, part (the files' order), start (ids in the file
     before the document) and n_tokens. Every document ends with ``end_id``; a
     null text counts as empty; an empty table writes no files. Ids are stored
-    in 16 bits, or 32 if ``wide``. A repeated task writes new files; only files
+    in 16 bits, or 32 if ``wide`` or if the tokenizer has larger ids. A repeated task writes new files; only files
     that the index names belong to the result.
     """
-    kind = pa.uint32() if wide else pa.uint16()
+    kind = pa.uint32() if wide or max(end_id, largest_id(tokenizer)) > 0xFFFF else pa.uint16()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
