@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpscope.llm.encoding import text_slices
+from erpscope.llm.plain_words import plain_words, words_column
 from erpscope.llm.storage import written
 from erpscope.sources.tables import table_path
 
@@ -28,10 +29,7 @@ WINDOW = 10
 # several passes over the texts.
 _WINDOWS_AT_ONCE = 200_000
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-# UTF-8 bytes of words stay, in lower case; all others become blanks.
-_CLEAN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 _FOUND = "doc_id long, n_words long, n_hit long, passages array<struct<start: bigint, end: bigint>>, items array<string>"
 _PENDING = "doc_id long, text string, hits array<array<bigint>>, items array<string>"
@@ -43,11 +41,9 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     An item with fewer words is one window as a whole; one without words, or
     with a null text, has none.
     """
-    plain = F.regexp_replace(F.translate("text", _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    words = F.split(F.btrim(plain), " ")
     starts: Column = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return (
-        items.select(F.col("item_id").cast("string").alias("item_id"), words.alias("words"))
+        items.select(F.col("item_id").cast("string").alias("item_id"), words_column(F.col("text")).alias("words"))
         .filter("words[0] <> ''")
         .select("item_id", "words", F.explode(starts).alias("start"))
         .select(F.array_join(F.slice("words", F.col("start"), window), " ").alias("words"), "item_id").distinct()
@@ -73,7 +69,7 @@ class WindowMatcher:
 
         ``spans`` are [first word, word after the last], ascending and apart.
         """
-        words = text.translate(_CLEAN).split()
+        words = plain_words(text)
         if self.vocabulary:
             found = []
             for last, (size, own) in self.automaton.iter(tuple(map(self.vocabulary.get, words, repeat(0)))):
