@@ -173,7 +173,8 @@ def train(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from GOOD_SCORE on).
 
-    Only the text counts for the score; an empty or null text has one too.
+    Only the text counts for the score; an empty or null text has one too. Columns
+    of ``docs`` with the name of an added one are replaced.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b)):
@@ -182,6 +183,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             added = [pa.array(tested), pa.array(score), pa.array((score >= GOOD_SCORE).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "held_out", "score", "predicted"])
 
+    docs = docs.drop("held_out", "score", "predicted")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{fields}, held_out boolean, score double, predicted int")
 

@@ -34,6 +34,23 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("smallint")
+
+
+def _word_buckets(words: Column) -> Column:
+    return F.transform(words, lambda w: _bucket(F.xxhash64(w)))
+
+
+def _ngrams(single: Column) -> Column:
+    """Buckets of all words and word pairs, given those of the words."""
+    def both(own: Column) -> Column:
+        first, second = F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), F.slice(own, 2, F.size(own))
+        return F.concat(own, F.zip_with(first, second, lambda a, b: _bucket(F.xxhash64(a, b))))
+
+    return _let(single, both)
+
+
 def _joined(hashes: Column, apart: int) -> Column:
     """Hashes of pairs of neighbours: each value with the one ``apart`` places on."""
     return F.zip_with(hashes, F.slice(hashes, 1 + apart, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
@@ -74,11 +91,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in 8-word windows that occur twice or more). A text fails with
     under 20 words or with over 30 % repeated words. A null text has no words.
-    ``buckets`` holds the bucket of every word and word pair.
+    ``_buckets`` holds the bucket of every word and word pair.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda l: F.btrim(l, F.lit(_SPACE)) != "")
-    bucket = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("smallint")
     counted = docs.withColumn("_words", _words(text)).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
@@ -86,53 +102,54 @@ def text_counts(docs: DataFrame) -> DataFrame:
             text.rlike(r"[#*$%&|<>]"), F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))
         ).otherwise(0).cast("long"),
         "n_dup_lines": _let(lines, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long"),
-        "_single": F.transform("_words", lambda w: F.xxhash64(w)),
-    }).drop("_words").withColumn("_pairs", _joined(F.col("_single"), 1))
+        "_pairs": _joined(F.transform("_words", lambda w: F.xxhash64(w)), 1),
+    })
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         counted.withColumn("n_repeat_words", _repeated_words(F.col("_pairs")).cast("long"))
-        .withColumn("buckets", F.concat(F.transform("_single", bucket), F.transform("_pairs", bucket)))
-        .withColumn("base_failed", failed).drop("_single", "_pairs")
+        .withColumn("_buckets", _ngrams(_word_buckets(F.col("_words"))))
+        .withColumn("base_failed", failed).drop("_words", "_pairs")
     )
 
 
-def log_ratios(counted: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(bucket, ratio): log(trusted share / corpus share) of every bucket that occurs.
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row with ``_ratios``: log(trusted share / corpus share) for every bucket in order.
 
-    ``counted`` has doc_id and buckets. ``trusted`` has the doc_id of trusted
-    texts, however many. There are at most BUCKETS rows.
+    ``trusted`` has the doc_id of trusted texts, each once, however many. Only
+    the buckets of single words travel to their labels, two bytes a word.
     """
-    def count(texts: DataFrame, name: str) -> DataFrame:
-        return texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
-
-    good = counted.select("doc_id", "buckets").join(trusted.select("doc_id"), "doc_id", "left_semi")
-    counts = count(counted, "raw").join(count(good, "good"), "bucket", "left").fillna(0, "good")
+    texts = docs.select("doc_id", _word_buckets(_words(F.coalesce("text", F.lit("")))).alias("single"))
+    # Both sides grow with the corpus, so neither is broadcast.
+    labelled = texts.join(trusted.select("doc_id", F.lit(1).alias("good")).hint("merge"), "doc_id", "left")
+    counts = (
+        labelled.select("good", F.explode(_ngrams(F.col("single"))).alias("bucket"))
+        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good"))
+    )
     total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
     # BUCKETS extra n-grams, spread like the corpus, keep rare ones near zero.
     likeness = (F.col("good") * F.col("all_raw") / F.col("raw") + BUCKETS) / (F.col("all_good") + BUCKETS)
-    return counts.crossJoin(F.broadcast(total)).select("bucket", F.log(likeness).alias("ratio"))  # one row
+    known = counts.crossJoin(F.broadcast(total)).select("bucket", F.log(likeness).alias("ratio"))  # one row
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("smallint").alias("bucket"))
+    ordered = F.array_sort(F.collect_list(F.struct("bucket", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))))
+    return every.join(known, "bucket", "left").agg(ordered["ratio"].alias("_ratios"))
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """One row per document: doc_id, the counts of ``text_counts``, ``score`` and ``kept``.
+    """``docs`` with the counts of ``text_counts``, ``score`` and ``kept``.
 
     ``score`` is the mean log ratio of the text's n-grams, 0 without any. A
     text is kept if it passes the base rules and scores ``least_score`` or
-    more. Without trusted texts all ratios are 0. A repeated row of
-    ``docs`` gives one row for each.
+    more. Without trusted texts all ratios are 0. Every row of ``docs`` gives
+    one row; its columns with the name of a result column are replaced.
     """
-    counted = written(text_counts(docs.select("doc_id", "text")).drop("text"), "text-counts")
-    ratios = written(log_ratios(counted, trusted), "log-ratios")
-    # The row number keeps repeated documents apart; each text's ratios are
-    # summed where it is read, before anything is shuffled.
-    rest = [c for c in counted.columns if c != "buckets"]
-    scored = (
-        counted.withColumn("_row", F.monotonically_increasing_id())
-        .select("_row", *rest, F.explode_outer("buckets").alias("bucket"))
-        .join(F.broadcast(ratios), "bucket", "left")
-        .groupBy("_row", *rest).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
+    ratios = written(log_ratios(docs, trusted), "log-ratios")
+    total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, b: sum_ + F.get("_ratios", b))
+    score = F.when(F.size("_buckets") > 0, total / F.size("_buckets")).otherwise(0.0)
+    return (
+        text_counts(docs).crossJoin(F.broadcast(ratios))  # one row of BUCKETS numbers
+        .withColumn("score", score).drop("_buckets", "_ratios")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
     )
-    return scored.drop("_row").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -144,4 +161,4 @@ def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Quality counts and verdict for all documents."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
     trusted = trusted_documents(spark.read.parquet(table_path(tables, "labels")))
-    return apply_quality_rules(docs, trusted)
+    return apply_quality_rules(docs, trusted).drop("text")

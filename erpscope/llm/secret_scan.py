@@ -146,8 +146,10 @@ def scan_secrets(docs: DataFrame, ranks: str | None = None, mask: str | None = N
 
     Spans count code points, the end excluded, ordered by start, then by kind
     as in KINDS. A null text has none. With ``mask``, that string replaces the
-    spans in ``text``; the spans still refer to the text as it was.
+    spans in ``text``; the spans still refer to the text as it was. A column
+    ``secrets`` of ``docs`` is replaced.
     """
+    docs = docs.drop("secrets")
     path = ranks or tokenizer_path("byte_bpe_50k.tiktoken")
     at = docs.columns.index("text")
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))

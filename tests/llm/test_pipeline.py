@@ -34,6 +34,19 @@ def test_secrets_are_masked_and_rows_stay(spark):
     assert found == {1: ("my [SECRET] ok", 14), 2: (None, 0), 3: ("plain", 5)}
 
 
+def test_stages_keep_clashing_columns(spark, scratch):
+    # Columns named like what the operators add.
+    rng = random.Random(7)
+    own = "1 AS predicted, 2 AS held_out, 3 AS kept, 4 AS secrets, 5 AS score, 6 AS buckets, 7 AS component_id"
+    docs = _docs(spark, [(i, _prose(rng) if i % 2 else "!!") for i in range(60)]).selectExpr("*", *own.split(", "))
+    spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns[5:] == [c.split()[-1] for c in own.split(", ")]
+    found = docs.collect()
+    assert found and all(tuple(r)[5:] == (1, 2, 3, 4, 5, 6, 7) for r in found)
+
+
 def test_all_stages_keep_good_texts_once(spark, scratch):
     rng = random.Random(6)
     # Made-up prose is good, made-up shouting is not.
