@@ -6,6 +6,8 @@ Parquet to the shared folder, so a lost executor costs no finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +23,25 @@ from erpscope.sources.tables import table_path
 SECRET_MASK = "[SECRET]"
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], good: str) -> DataFrame:
+    """The rows of ``docs`` for which ``judge`` adds values that fit the condition ``good``.
+
+    Other columns are numbered meanwhile, so none can clash with an added one.
+    """
+    names = [c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).filter(good).select(names).toDF(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier predicts to be good."""
     model = train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return score_quality(docs, model).filter("predicted = 1").select(*_columns(docs))
+    return _judged(docs, lambda d: score_quality(d, model), "predicted = 1")
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = trusted_documents(spark.read.parquet(table_path(sf_dir, "labels")))
-    kept = apply_quality_rules(docs, trusted).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*_columns(docs))
+    return _judged(docs, lambda d: apply_quality_rules(d, trusted), "kept")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,18 +51,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     groups = simhash_groups(docs, shingle_words=3, max_bits=2)
     kept = written(groups.filter("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
-    once = docs.join(kept.filter("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(*_columns(docs))
+    # The ids grow with the corpus, so they are never broadcast.
+    only = lambda some: docs.join(some.hint("merge"), "doc_id", "left_semi").select(*_columns(docs))
+    if kept.filter("count > 1").isEmpty():
+        return only(kept)
+    return only(kept.filter("count = 1")).union(only(kept.filter("count > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret and n_chars to match."""
-    masked = scan_secrets(docs, mask=SECRET_MASK)
+    masked = _judged(docs, lambda d: scan_secrets(d, mask=SECRET_MASK), "true")
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.coalesce(F.length("text"), F.col("n_chars"))
         masked = masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return masked.select(*_columns(docs))
+    return masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
