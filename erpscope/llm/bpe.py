@@ -73,6 +73,10 @@ class SqlEncoder:
             "id": np.array(list(self.ranks.values())), "hex": [token.hex() for token in self.ranks],
         })
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        # Neighbouring bytes that no token holds: no merge crosses them.
+        self._apart = np.ones((256, 256), bool)
+        for token in self.ranks:
+            self._apart[list(token[:-1]), list(token[1:])] = False
         self._words = regex.compile(PATTERN)
         self.encode = PieceEncoder(self._encode_pieces)
 
@@ -90,13 +94,16 @@ class SqlEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(pieces), np.int64)
         coded = [w.encode() for w in number]
         size = np.array([len(c) for c in coded])
+        # Words are cut there, so the recursion sees short ones.
+        text = np.frombuffer(b"".join(coded), np.uint8)
+        starts = np.append(True, self._apart[text[:-1], text[1:]])
+        starts[(np.cumsum(size) - size)] = True
         self._table("symbols", {
-            "word": np.repeat(np.arange(len(size), dtype=np.int32), size),
-            "pos": np.arange(size.sum()),
-            "id": self._bytes[np.frombuffer(b"".join(coded), np.uint8)],
+            "word": np.cumsum(starts, dtype=np.int32) - 1, "pos": np.arange(len(text)), "id": self._bytes[text],
         })
         found = self._db.execute(_ENCODE).fetchnumpy()
-        ids, tokens = found["id"].astype(np.uint32), np.bincount(found["word"], minlength=len(size))
+        of = np.repeat(np.arange(len(size)), size)[starts]
+        ids, tokens = found["id"].astype(np.uint32), np.bincount(of[found["word"]], minlength=len(size))
         per_piece = np.add.reduceat(
             np.append(tokens[use], 0), np.cumsum([0] + [len(own) for own in words])[:-1]
         ) * np.array([len(own) > 0 for own in words])

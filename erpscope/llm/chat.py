@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, END = "<|turn|>", "<|end|>"
+# Stands for a line break in a role.
+LINE = "<|line|>"
 # The role whose texts a model is trained on.
 LEARNED_ROLE = "assistant"
 
@@ -40,9 +42,10 @@ def parse_turns(formatted: Column) -> Column:
 
     def read(turn: Column) -> Column:
         body = F.substring_index(turn, END, 1)
-        role = F.substring_index(body, "\n", 1)
-        text = F.substring(body, F.length(role) + 2, F.length(body))
-        return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
+        head = F.substring_index(body, "\n", 1)
+        role = _unescape(F.replace(head, F.lit(LINE), F.lit("\n")))
+        text = F.substring(body, F.length(head) + 2, F.length(body))
+        return F.struct(role.alias("role"), _unescape(text).alias("text"))
 
     return F.transform(F.slice(turns, 2, F.greatest(F.size(turns) - 1, F.lit(0))), read)
 
@@ -52,18 +55,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``turns`` has conv_id, turn, role and text. Turns are ordered by ``turn``,
     nulls first, ties by role and text; repeated rows are turns too. A null
-    role or text counts as empty; in roles, a line break becomes a space. The
-    texts of ``segments`` make up ``formatted``; ``learned`` marks those that
-    are the text of an assistant turn, which is the loss mask. Other columns
-    are ignored; an empty table gives no rows.
+    role or text counts as empty. The texts of
+    ``segments`` make up ``formatted``; ``learned`` marks those that are the text of
+    an assistant turn, which is the loss mask. Other columns are ignored; an empty
+    table gives no rows.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
+    role = F.coalesce("role", F.lit(""))
     source = turns.select("conv_id", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     read = parse_turns(_render(F.col("role"), F.col("text")))
+    safe_role = F.replace(_escape(F.col("role")), F.lit("\n"), F.lit(LINE))
     same = read == F.array(F.struct("role", "text"))
     safe = source.withColumn("same", same).select(
         "conv_id", "turn", "role", "text",
-        F.when(F.col("same"), F.col("role")).otherwise(_escape(F.col("role"))).alias("safe_role"),
+        F.when(F.col("same"), F.col("role")).otherwise(safe_role).alias("safe_role"),
         F.when(F.col("same"), F.col("text")).otherwise(_escape(F.col("text"))).alias("safe_text"),
     )
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text", "safe_role", "safe_text")))

@@ -203,10 +203,12 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     n_links counts the other vectors linked directly, component_id is the
     smallest vec_id that links lead to, and kept marks that vector itself.
     Null and zero vectors and vectors with a null or non-finite component have
-    no links, and only vectors of equal length link. Other columns are ignored.
+    no links, and only vectors of equal length link. Neither do vectors without
+    vec_id link, and they are kept. Each row gives one row; different vectors under
+    one vec_id do not link with each other. Other columns are ignored.
     """
     values = F.col("embedding").cast("array<double>")
-    sound = ~F.exists(values, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    sound = F.col("vec_id").isNotNull() & ~F.exists(values, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
     # Dividing by the largest component first keeps very large and small vectors exact.
     top = F.array_max(F.transform(values, F.abs))
     norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, c: s + c * c))
@@ -224,7 +226,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     )
     for n in sorted(lengths):
         found = found.union(_linked(units.filter(size == n), least))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 
 # The cut mark; a text that holds it itself is encoded in one piece.
 _CUT = "\x00"
-_AFTER_WORD = r"(\p{L})([^\p{L}\p{M}])"
+# U+0130 gets a mark when lower-cased, and that belongs to what follows.
+_AFTER_WORD = r"([^\P{L}\x{130}])([^\p{L}\p{M}])"
 # The class lists Unicode white space, as RE2 writes it.
 _BEFORE_SPACE = r"([^\s\v\x{1c}-\x{1f}\x{85}\p{Z}\x00]) "
 # Pieces, and ids of pieces, remembered between batches of one Python worker.

@@ -26,8 +26,9 @@ from erpscope.llm.encoding import library_encoder, text_slices, tokenizer_path
 from erpscope.llm.storage import written
 from erpscope.sources.tables import table_path
 
-# Sub-groups in which the pieces of one length are ranked.
-_SALTS = 256
+# Sub-groups in which the pieces of one length are ranked: at least so many, and
+# more if they would hold over a million pieces.
+_SALTS, _RANKED = 256, 1_000_000
 
 # (length, first rank, number of pieces, first sequence, offset): pieces of this
 # length with consecutive ranks go to consecutive sequences at the same offset.
@@ -136,17 +137,23 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: int, length: str =
     names columns that order pieces of equal length; rows equal in them may
     change places with each other. Lengths must lie between 1 and ``capacity``;
     pieces with another or no length get null in both columns. All columns are
-    kept. The pieces of a sequence fill it from offset 0 without gaps.
+    kept. The pieces of a sequence fill it from offset 0 without gaps. A piece of
+    full length is a sequence of its own, which gets a negative number.
     """
     spark = pieces.sparkSession
+    full = pieces.filter(F.col(length) == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    pieces = pieces.filter(F.coalesce(F.col(length) != capacity, F.lit(True)))
     fits = F.col(length).between(1, capacity)
-    salt = F.pmod(F.xxhash64(*key), F.lit(_SALTS))
+    histogram = {r[0]: r[1] for r in pieces.filter(fits).groupBy(length).count().collect()}
+    salts = max(_SALTS, max(histogram.values(), default=0) // _RANKED)
+    salt = F.pmod(F.xxhash64(*key), F.lit(salts))
     tagged = pieces.withColumn("_salt", F.when(fits, salt).otherwise(-1 - salt))
-    # At most capacity x _SALTS rows.
+    # At most capacity x salts rows.
     cells = tagged.filter(fits).groupBy(F.col(length).alias("_length"), "_salt").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    histogram = {r[0]: r[1] for r in pieces.filter(fits).groupBy(length).count().collect()}
     plan = spark.createDataFrame(
         plan_packing(histogram, capacity),
         "_length long, _first long, _count long, _sequence long, _offset long",
@@ -170,7 +177,7 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: int, length: str =
         *[F.col(f"`{c}`") for c in pieces.columns],
         (F.col("_sequence") + at).alias("sequence_id"),
         F.col("_offset").alias("offset"),
-    )
+    ).union(full)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -178,7 +185,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     One row per piece: doc_id, piece (from 0), start (ids of the document before
     it), length and ids_crc32. Every text ends with ``end_id``; a null text
-    counts as empty. Of a longer document the first piece takes what full
+    counts as empty. A repeated row is a text of its own; doc_id may be null. Of a longer document the first piece takes what full
     pieces leave over. Other columns of ``docs`` are ignored.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),

@@ -161,9 +161,13 @@ def train(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in text_slices(b)):
             rows = [features(t.as_py()) for t in part.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), part.column("quality").cast(pa.int32())], ["x", "y"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(rows, pa.list_(pa.float64())), part.column("quality").cast(pa.int32())], ["doc_id", "x", "y"]
+            )
 
-    rows = texts.mapInArrow(measure, "x array<double>, y int").toPandas()
+    measured = texts.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, x array<double>, y int")
+    # However often a document is repeated, it counts once.
+    rows = measured.groupBy("doc_id").agg(F.min(F.struct("x", "y")).alias("row")).select("row.*").toPandas()
     # Sorted, so that the order in which tasks end changes nothing.
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(np.column_stack([x, rows["y"]]).T)

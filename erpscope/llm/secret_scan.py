@@ -31,7 +31,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings tested for randomness: runs of key characters with a letter and a digit.
+# Strings tested for randomness: runs of key characters with a letter.
 LEAST_CHARS = 20
 SEPARATORS = "+/_=-"
 WORD = ascii_letters + digits
@@ -44,6 +44,8 @@ _HARMLESS = re.compile(rf"(?<![A-Za-z0-9])(?:{_UUID.pattern}|{_DIGEST.pattern})(
 _IDENTIFIER = re.compile(r"(?:[A-Za-z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z]+|[0-9]+))*[0-9]{0,4}[-_/+=]*")
 # Random base64 has about 1.4 characters per token, prose over 3.
 MOST_CHARS_PER_TOKEN = 2.0
+# Without a digit the string could be rare words, so it needs fewer.
+MOST_CHARS_PER_TOKEN_OF_LETTERS = 1.5
 # Text with so many characters more than that for its tokens ends a random string.
 READABLE_CHARS = 8
 
@@ -74,8 +76,10 @@ def _gaps(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[
 
 
 def _looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
-    if len(string) < LEAST_CHARS or not any(map(str.isdigit, string)) or not any(map(str.isalpha, string)):
+    if len(string) < LEAST_CHARS or not any(map(str.isalpha, string)):
         return False
+    if not any(map(str.isdigit, string)):
+        return len(string) < MOST_CHARS_PER_TOKEN_OF_LETTERS * len(vocabulary.encode_ordinary(string))
     if _DIGEST.fullmatch(string) or _UUID.fullmatch(string) or _IDENTIFIER.fullmatch(string):
         return False
     return len(string) < MOST_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string))

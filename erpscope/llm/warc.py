@@ -29,7 +29,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DATE = "2000-01-01T00:00:00Z"
 
 
-def _record(page: int, url: str | None, html: str, digest: str, refers_to: int | None) -> bytes:
+def _record(page: int | None, url: str | None, html: str, digest: str, refers_to: int | None) -> bytes:
     """One WARC record; a revisit carries no payload."""
     body = b""
     if refers_to is None:
@@ -56,9 +56,10 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
-def _page(field: str) -> int:
-    """The page that a record ID names."""
-    return int(field.rpartition(":")[2].rstrip(">"))
+def _page(field: str) -> int | None:
+    """The page that a record ID names; None for a page without page_id."""
+    name = field.rpartition(":")[2].rstrip(">")
+    return None if name == "None" else int(name)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -125,8 +126,8 @@ def _ranges(rows: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, i
 def read_archives(index: DataFrame) -> DataFrame:
     """The records of the given index rows, as found in the archives.
 
-    page_id, record_type, refers_to, payload_bytes and payload_digest; the last
-    two are null for revisits, whose payload is that of ``refers_to``.
+    page_id, record_type, refers_to, payload_bytes and payload_digest. Revisits
+    have no payload_bytes; their payload is that of ``refers_to``.
     """
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
@@ -147,7 +148,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         _page(fields["WARC-Record-ID"]), fields["WARC-Type"],
                         None if stored else _page(fields["WARC-Refers-To"]),
                         len(payload) if stored else None,
-                        hashlib.sha256(payload).hexdigest() if stored else None,
+                        hashlib.sha256(payload).hexdigest() if stored else fields["WARC-Payload-Digest"][7:],
                     ))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
@@ -163,15 +164,17 @@ def read_archives(index: DataFrame) -> DataFrame:
 def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write all pages to archives, read them back, and resolve the revisits.
 
-    One row per page: page_id, payload_bytes, payload_digest (bare SHA-256),
-    record_type, refers_to. Other columns are ignored; an empty table writes
-    nothing and gives no rows.
+    One row per row of ``pages``: page_id, payload_bytes, payload_digest (bare
+    SHA-256), record_type, refers_to. If the row to refer to is repeated, each is
+    stored. Pages without page_id are stored, too, and never referred to. Other
+    columns are ignored; an empty table writes nothing and gives no rows.
     """
     index = write_archives(pages, new_folder(pages.sparkSession, "warc"))
     records = written(read_archives(index), "warc-records")
     stored = records.filter("record_type = 'response'")
     shared = stored.select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("digest"))
-    revisits = records.filter("record_type = 'revisit'").join(shared, F.col("refers_to") == F.col("of"))
+    same = (F.col("refers_to") == F.col("of")) & (F.col("payload_digest") == F.col("digest"))
+    revisits = records.filter("record_type = 'revisit'").join(shared.distinct(), same)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return stored.select(columns).union(revisits.select("page_id", "size", "digest", "record_type", "refers_to"))
 

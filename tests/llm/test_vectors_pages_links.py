@@ -51,9 +51,10 @@ def test_vectors_of_every_length_are_compared(spark):
     rng = np.random.default_rng(4)
     data = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 16)))]
     short = rng.normal(size=8).tolist()
-    data += [(100, short), (101, short), (102, [-x for x in short]), (103, data[0][1]), (104, [1.0])]
-    found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
-    assert len(found) == len(data)
+    data += [(None, short), (None, data[1][1]), (100, short), (101, short), (102, [-x for x in short]), (103, data[0][1]), (104, [1.0])]
+    rows = similar_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    found = {r.vec_id: r for r in rows}
+    assert len(rows) == len(data) and found[None].kept and not found[None].n_links
     assert {i: found[i].component_id for i in range(100, 105)} == {100: 100, 101: 100, 102: 102, 103: 0, 104: 104}
     assert {i for i in found if found[i].n_links} == {0, 100, 101, 103}
 
@@ -67,4 +68,9 @@ def test_archives_give_back_every_page(spark):
         payload = (html or "").encode()
         assert (found[page].payload_bytes, found[page].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
     assert {p: r.refers_to for p, r in found.items()} == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: None}
+    # Repeated pages and pages without an id: one row for each, and no more.
+    more = spark.createDataFrame([(1, "a", long), (1, "a", long), (2, "b", long), (None, "c", long), (7, "d", "")], frame.drop("digest").schema)
+    again = archive_round_trip(more).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, r.payload_bytes) for r in again) == [
+        (0, 0, 270), (1, 0, 270), (1, 0, 270), (2, 1, 270), (7, 0, 0)]
     assert found[3].record_type == "revisit" and archive_round_trip(frame.limit(0)).count() == 0
