@@ -28,3 +28,8 @@ def ntz_literal(value) -> Column:
 def month_key(col: Column) -> Column:
     """Calendar month of a timestamp as yyyy-MM text (null stays null)."""
     return F.date_format(col, "yyyy-MM")
+
+
+def months_since_year_0(col: Column) -> Column:
+    """Running number of a timestamp's calendar month: 12 times the year, plus 0 for January to 11."""
+    return F.year(col) * 12 + F.month(col) - 1

@@ -9,6 +9,7 @@ from erpscope.plans import extract_jobs_sql as exj_sql
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as frr
 from erpscope.plans import frame_reports_sql as frr_sql
+from erpscope.plans import assortment, customer_growth, order_history, outcome_drivers, planning_sql
 from erpscope.plans import late_model as mdl
 from erpscope.plans import order_reports as orq
 from erpscope.plans import order_reports_sql as orq_sql
@@ -88,6 +89,10 @@ CASES = [
     (orq.discount_band_by_market, orq_sql.DISCOUNT_BAND_BY_MARKET),
     (orq.customer_repeat_interval, orq_sql.CUSTOMER_REPEAT_INTERVAL),
     (orq.delivery_delay_distribution, orq_sql.DELIVERY_DELAY_DISTRIBUTION),
+    (assortment.products_bought_together, planning_sql.PRODUCTS_BOUGHT_TOGETHER),
+    (customer_growth.customer_cohort_retention, planning_sql.CUSTOMER_COHORT_RETENTION),
+    (order_history.order_status_history, planning_sql.ORDER_STATUS_HISTORY),
+    (outcome_drivers.outcome_drivers, planning_sql.OUTCOME_DRIVERS),
 ]
 
 DATASETS = ["sf0.01", "odd"]
