@@ -20,6 +20,7 @@ from erpscope.sources.tables import table_path
 BUCKETS = 1 << 14
 # Mean log ratio that a text needs.
 LEAST_SCORE = -0.1
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # ASCII white space, which separates words.
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -145,10 +146,17 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float
     ratios = written(log_ratios(docs, trusted), "log-ratios")
     total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, b: sum_ + F.get("_ratios", b))
     score = F.when(F.size("_buckets") > 0, total / F.size("_buckets")).otherwise(0.0)
-    return (
+    results = [*COUNTS, "base_failed", "score"]
+    # A caller's filter on a result would be moved below the steps it is made in
+    # and repeat them. It stays above an explode, here of one element.
+    judged = (
         text_counts(docs).crossJoin(F.broadcast(ratios))  # one row of BUCKETS numbers
-        .withColumn("score", score).drop("_buckets", "_ratios")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
+        .withColumn("score", score)
+        .withColumn("_result", F.explode_outer(F.array(F.struct(*results))))
+    )
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (*results, "kept")]
+    return judged.select(*rest, "_result.*").withColumn(
+        "kept", ~F.col("base_failed") & (F.col("score") >= least_score)
     )
 
 
