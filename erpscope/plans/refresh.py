@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from erpscope import schemas
 from erpscope.operators.upsert import upsert
+from erpscope.plans import assortment, customer_growth, order_history
 from erpscope.plans import extract_jobs as ex
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as fr
 from erpscope.plans import order_reports as orq
 from erpscope.plans import quality as dq
+from erpscope.plans.outcome_drivers import outcome_drivers_of
 from erpscope.session import checkpoint_dir
 from erpscope.sources.csv_io import read_csv, write_csv
 from erpscope.sources.tables import Tables, as_tables
@@ -63,6 +65,10 @@ ORDER_REPORTS = {
     "filter_domains": frm.filter_domains,
     "scope_share": frm.scope_share,
     "quality_report": dq.quality_report,
+    "products_bought_together": assortment.products_bought_together,
+    "product_demand_forecast": assortment.product_demand_forecast,
+    "customer_cohort_retention": customer_growth.customer_cohort_retention,
+    "order_status_history": order_history.order_status_history,
 }
 
 FRAME_REPORTS = {
@@ -83,6 +89,7 @@ FRAME_REPORTS = {
     "findings": fr.findings_of,
     "revenue_per_customer_by_segment": fr.revenue_per_customer_by_segment_of,
     "top_customers_frame": fr.top_customers_frame_of,
+    "outcome_drivers": outcome_drivers_of,
 }
 
 # Reports on the ranked customers, which are computed once for all of them.

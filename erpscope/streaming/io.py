@@ -34,7 +34,8 @@ SMALL_STATE_PARTITIONS = 8
 
 def stream_path(path: str) -> str:
     """A path a file stream can read: a folder, or a one-file glob for a single file."""
-    if os.path.isfile(path):
+    store, there = _storage(path)
+    if store.exists(there) and store.getFileStatus(there).isFile():
         head, name = os.path.split(path)
         return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
     return path
@@ -55,11 +56,16 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(checkpoint_dir(spark), "streams", f"{job}-{digest}")
 
 
+def _storage(path: str):
+    """(Hadoop file system of a path, the path as its object), for any storage."""
+    session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    there = session._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()), there
+
+
 def _complete(pattern: str) -> list[str]:
     """Sorted folders matching ``pattern``, on any storage, whose write has finished."""
-    session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    marks = session._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    store = marks.getFileSystem(session.sparkContext._jsc.hadoopConfiguration())
+    store, marks = _storage(f"{pattern}/_SUCCESS")
     return sorted(m.getPath().getParent().toString() for m in store.globStatus(marks) or [])
 
 

@@ -141,3 +141,9 @@ def test_job_folder_does_not_depend_on_the_working_directory(spark, scratch, mon
     before = job_dir(spark, "job", "file:/tables/orders")
     monkeypatch.chdir(scratch)
     assert job_dir(spark, "job", "file:/tables/orders/") == before
+
+
+def test_streams_read_single_files_named_by_uri(spark):
+    by_path = ors.stream_late_rate_by_mode(spark, sf_dir("sf0.001")).collect()
+    by_uri = ors.stream_late_rate_by_mode(spark, f"file:{sf_dir('sf0.001')}").collect()
+    assert by_path and sorted(map(repr, by_uri)) == sorted(map(repr, by_path))
