@@ -129,24 +129,32 @@ def promise_vs_actual(spark: SparkSession, source, **flt) -> DataFrame:
 
 
 def mode_spread_summary_of(frame: DataFrame) -> DataFrame:
-    per_mode = promise_vs_actual_of(frame)
+    g = promise_vs_actual_of(frame).agg(*_spread_aggs())
+    return g.select(*_spread_columns())
+
+
+def _spread_aggs() -> list[Column]:
+    """Aggregates over one row per mode with its actual and scheduled days and late share."""
     rated = F.col("late_pct").isNotNull()
     worst = F.min(F.when(rated, F.struct((-F.col("late_pct")).alias("k"), F.col("shipping_mode").alias("m"))))
     best = F.min(F.when(rated, F.struct(F.col("late_pct").alias("k"), F.col("shipping_mode").alias("m"))))
-    g = per_mode.agg(
+    return [
         (F.max("actual") - F.min("actual")).alias("spread_actual"),
         (F.max("scheduled") - F.min("scheduled")).alias("spread_scheduled"),
         worst.alias("_w"),
         best.alias("_b"),
-    )
-    return g.select(
-        "spread_actual",
-        "spread_scheduled",
+    ]
+
+
+def _spread_columns() -> list[Column]:
+    return [
+        F.col("spread_actual"),
+        F.col("spread_scheduled"),
         F.col("_w.m").alias("worst_mode"),
         (-F.col("_w.k")).alias("worst_late_pct"),
         F.col("_b.m").alias("best_mode"),
         F.col("_b.k").alias("best_late_pct"),
-    )
+    ]
 
 
 def mode_spread_summary(spark: SparkSession, source, **flt) -> DataFrame:
@@ -157,15 +165,28 @@ def mode_spread_summary(spark: SparkSession, source, **flt) -> DataFrame:
 def findings_of(frame: DataFrame) -> DataFrame:
     """Headline measures, mode spread and loss figures in one row.
 
-    The headline and loss figures come from one pass over the frame; the
-    mode spread from a second, per-mode pass. The two one-row results are
-    combined with a (bounded) cross join.
+    One rollup gives the figures of each shipping mode and of the whole scope,
+    so the frame is built once. A scope without rows gives zeros and nulls.
     """
-    head = frame.agg(*_kpi_aggs(), *_loss_aggs()).withColumn(
-        "gap_days", F.col("avg_actual_days") - F.col("avg_scheduled_days")
+    levels = frame.rollup("shipping_mode").agg(
+        *_kpi_aggs(), *_loss_aggs(), F.grouping("shipping_mode").alias("_whole")
+    )
+    of_mode = (F.col("_whole") == 0) & F.col("shipping_mode").isNotNull()
+    figures = [c for c in KPI_COLS if c != "gap_days"] + LOSS_COLS
+    g = levels.select(
+        "shipping_mode",
+        F.when(F.col("_whole") == 1, F.struct(*figures)).alias("_scope"),
+        F.when(of_mode, F.col("avg_actual_days")).alias("actual"),
+        F.when(of_mode, F.col("avg_scheduled_days")).alias("scheduled"),
+        F.when(of_mode, F.col("late_pct")).alias("late_pct"),
+    ).agg(F.max("_scope").alias("_scope"), *_spread_aggs())
+    # Sums and counts are 0 without rows, where a rollup has no total either.
+    totals = {"revenue", "orders", "customers", "profit", "loss_value"}
+    scope = {c: F.coalesce(F.col(f"_scope.{c}"), F.lit(0)) if c in totals else F.col(f"_scope.{c}") for c in figures}
+    scope["gap_days"] = scope["avg_actual_days"] - scope["avg_scheduled_days"]
+    return g.select(
+        *[scope[c].alias(c) for c in KPI_COLS], *_spread_columns(), *[scope[c].alias(c) for c in LOSS_COLS]
     )
-    spread = mode_spread_summary_of(frame)
-    return head.crossJoin(F.broadcast(spread)).select(*KPI_COLS, *SPREAD_COLS, *LOSS_COLS)
 
 
 def findings(spark: SparkSession, source, **flt) -> DataFrame:

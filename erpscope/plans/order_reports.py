@@ -71,16 +71,23 @@ def _open_late(orders: DataFrame) -> DataFrame:
     )
 
 
-def mean_order_value(per_order: DataFrame) -> DataFrame:
+def _numbered(items: DataFrame) -> DataFrame:
+    """Lines that belong to an order."""
+    return items.filter(F.col("order_id").isNotNull())
+
+
+def mean_order_value(items: DataFrame) -> DataFrame:
     """One row: sum and count of per-order sales sums over all lines.
 
-    Takes the result of ``order_line_totals`` over all lines (the null
-    order_id is one group), so the plan shares that aggregate's shuffle with
-    the report that joins it. The mean order value is ``value_sum / value_n``;
-    callers compare ``x * value_n > value_sum`` to decide "above the mean"
-    exactly.
+    Lines without order_id form one group. They are summed apart, so that the
+    other lines are filtered and grouped just as in the report that joins
+    ``order_line_totals(_numbered(items))``, and Spark reads and shuffles them
+    once for both. The mean order value is ``value_sum / value_n``; callers
+    compare ``x * value_n > value_sum`` to decide "above the mean" exactly.
     """
-    return per_order.agg(
+    numbered = order_line_totals(_numbered(items)).select("sales_sum")
+    rest = items.filter(F.col("order_id").isNull()).agg(F.sum("sales").alias("sales_sum"))
+    return numbered.union(rest).agg(
         F.sum("sales_sum").alias("value_sum"),
         F.count("sales_sum").cast("decimal(20,0)").alias("value_n"),
     )
@@ -311,7 +318,7 @@ def high_value_late_orders(spark: SparkSession, source, n: int = 20) -> DataFram
     It is kept as an exact (sum, count) pair so the comparison is exact.
     """
     t = as_tables(spark, source)
-    per_order = order_line_totals(t.order_items)
+    per_order = order_line_totals(_numbered(t.order_items))
     orders = _open_late(t.sales_orders).select(
         "order_id", "customer_id", "order_date", "shipping_mode", "order_region",
         "days_for_shipping_real", "days_for_shipment_scheduled", "delivery_status",
@@ -327,7 +334,7 @@ def high_value_late_orders(spark: SparkSession, source, n: int = 20) -> DataFram
         .groupBy(*keys)
         .agg(F.round(F.sum("sales_sum"), 2).cast(MONEY).alias("order_value"))
     )
-    threshold = F.broadcast(mean_order_value(per_order))
+    threshold = F.broadcast(mean_order_value(t.order_items))
     above = g.crossJoin(threshold).filter(
         F.col("order_value").cast(DecimalType(22, 2)) * F.col("value_n").cast(DecimalType(15, 0))
         > F.col("value_sum")
@@ -413,9 +420,9 @@ def _worklist(t: Tables, per_order: DataFrame) -> DataFrame:
 def high_value_late_orders_by_market(spark: SparkSession, source, n: int = 20) -> DataFrame:
     """Per market, the n most valuable open late-risk orders above the mean order value."""
     t = as_tables(spark, source)
-    per_order = order_line_totals(t.order_items)
+    per_order = order_line_totals(_numbered(t.order_items))
     work = _worklist(t, per_order)
-    threshold = F.broadcast(mean_order_value(per_order))
+    threshold = F.broadcast(mean_order_value(t.order_items))
     above = (
         work.withColumn("order_value", F.round("order_value", 2).cast(MONEY))
         .crossJoin(threshold)
