@@ -7,10 +7,11 @@ accept: exact repeats count once; a key with two or more different rows is
 rejected as a whole; references must point to accepted parent keys.
 ``quality_rejects`` lists every rejected key with each rule it breaks.
 
-Scale: each table is scanned once for its row rules (one aggregate). Key
-uniqueness and reference checks first reduce rows to (key, count) with
-partial aggregation, so a hot key or a hot reference costs one row per task
-before any shuffle, and only those reduced rows take part in joins.
+Scale: each table is scanned once for its row rules (one aggregate). Reports
+count keys and references with partial aggregation, so a hot key or a hot
+reference costs one row per task before any shuffle. A load joins its rows
+with the accepted keys of the parent tables and then needs one aggregate per
+key, from which both the accepted rows and the rejects are read.
 """
 
 from __future__ import annotations
@@ -100,63 +101,53 @@ def quality_report(spark: SparkSession, source) -> DataFrame:
 
 
 class _Load:
-    """Flagged distinct rows of one table and the accepted rows derived from them."""
+    """One row per key of a table, with what its rows break, and the outputs derived from it."""
 
     def __init__(self, table: str, df: DataFrame, refs: list[tuple[str, DataFrame]]):
         self.table = table
         self.key = schemas.PRIMARY_KEYS[table]
-        self.columns = df.columns
-        flags: list[tuple[str, Column]] = [(r, p) for r, _, p in _row_checks(table)]
-        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        broken: dict[str, Column] = {}
+        for rule, _, p in _row_checks(table):
+            broken[rule] = broken[rule] | p if rule in broken else p
+        rows = df
         for col, parent_keys in refs:
             ok = f"_ok_{col}"
             rows = rows.join(parent_keys.select(F.col(col), F.lit(True).alias(ok)), col, "left")
-            flags.append((FK_ORPHAN, F.col(col).isNotNull() & F.col(ok).isNull()))
-        rules = F.filter(
-            F.array(*[F.when(p, F.lit(r)) for r, p in flags]), lambda x: x.isNotNull()
+            orphan = F.col(col).isNotNull() & F.col(ok).isNull()
+            broken[FK_ORPHAN] = broken[FK_ORPHAN] | orphan if FK_ORPHAN in broken else orphan
+        self.rules = list(broken)
+        row = F.struct(*[F.col(c) for c in df.columns])
+        # A key has several versions exactly if its smallest and largest row differ.
+        self._per_key = rows.groupBy(F.col(self.key).alias("key_value")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(row).alias("low"),
+            F.max(row).alias("row"),
+            *[F.count_if(p).alias(rule) for rule, p in broken.items()],
         )
-        self.flagged = rows.withColumn("_rules", F.array_distinct(rules))
-        self._per_key = (
-            self.flagged.filter(F.col(self.key).isNotNull())
-            .groupBy(self.key)
-            .agg(
-                F.count(F.lit(1)).alias("_versions"),
-                F.max(F.size("_rules") > 0).alias("_bad"),
-                F.max(F.struct(*[F.col(c) for c in self.columns])).alias("_row"),
-            )
-        )
-
-    def per_key(self) -> DataFrame:
-        """Per non-null key: distinct row count, any broken row rule, one row."""
-        return self._per_key
 
     def persist(self) -> None:
-        """Keep the flagged rows and per-key state while several outputs use them."""
-        self.flagged = self.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        """Keep the per-key state while several outputs use it."""
         self._per_key = self._per_key.persist(StorageLevel.MEMORY_AND_DISK)
 
     def unpersist(self) -> None:
         self._per_key.unpersist()
-        self.flagged.unpersist()
+
+    def _conflict(self) -> Column:
+        return F.col("key_value").isNotNull() & ~F.col("low").eqNullSafe(F.col("row"))
 
     def accepted(self) -> DataFrame:
-        pk = self.per_key()
-        good = pk.filter((F.col("_versions") == 1) & ~F.col("_bad"))
-        return good.select("_row.*")
+        good = self._per_key.filter(F.col("key_value").isNotNull() & ~self._conflict())
+        for rule in self.rules:
+            good = good.filter(F.col(rule) == 0)
+        return good.select("row.*")
 
     def rejects(self) -> DataFrame:
-        conflicts = (
-            self.per_key().filter(F.col("_versions") > 1)
-            .select(self.key, F.lit(True).alias("_conflict"))
-        )
-        rows = self.flagged.join(conflicts, self.key, "left")
-        rules = F.when(
-            F.col("_conflict").isNotNull(), F.array_union(F.col("_rules"), F.array(F.lit(PK_CONFLICT)))
-        ).otherwise(F.col("_rules"))
+        found = [F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n_rows")) for rule in self.rules]
+        conflict = F.when(self._conflict(), F.col("n")).otherwise(0)
+        found.append(F.struct(F.lit(PK_CONFLICT).alias("rule"), conflict.alias("n_rows")))
         return (
-            rows.select(F.col(self.key).alias("key_value"), "_n", F.explode(rules).alias("rule"))
-            .groupBy("key_value", "rule")
-            .agg(F.sum("_n").alias("n_rows"))
+            self._per_key.select("key_value", F.inline(F.array(*found)))
+            .filter(F.col("n_rows") > 0)
             .select(F.lit(self.table).alias("table_name"), "key_value", "rule", "n_rows")
         )
 
