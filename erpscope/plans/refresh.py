@@ -3,7 +3,7 @@
 ``scheduled_refresh`` is the one-run entry point of the weekly cycle: it
 lands the extract, writes the quarantine, normalises the extract once, merges
 it into the tables, loads the typed tables (writing the rejects), rebuilds
-every report from them and registers all outputs as views. Every step
+every report from them, fits the late-delivery model and registers all outputs as views. Every step
 writes to folders under the run folder with overwrite, and the merges are
 idempotent by key, so a run that restarts after a stop applies the extract
 once.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from erpscope import schemas
 from erpscope.operators.upsert import upsert
-from erpscope.plans import assortment, customer_growth, order_history
+from erpscope.plans import assortment, customer_growth, late_model, order_history
 from erpscope.plans import extract_jobs as ex
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as fr
@@ -167,11 +167,12 @@ def loss_lines_export(spark: SparkSession, source, path: str) -> DataFrame:
 
 
 def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
-    """Land the extract, quarantine, merge, load, rebuild reports and register views.
+    """Land the extract, quarantine, merge, load, rebuild reports, fit the model and register views.
 
     Everything is written into a new run folder (under ``out_dir`` when
     given, else under the checkpoint folder); existing data is never replaced.
-    Returns one row per written output with its row count.
+    The late-delivery model in its folder ``model`` serves ``late_model.score_rows``;
+    it is left out when all lines of the analysis frame are late, or none. Returns one row per written output with its row count.
     """
     t = as_tables(spark, source)
     out = os.path.join(out_dir, uuid.uuid4().hex) if out_dir else _run_dir(spark, "refresh")
@@ -207,13 +208,27 @@ def scheduled_refresh(spark: SparkSession, source, out_dir: str | None = None) -
     for load in loads.values():
         load.unpersist()
     tables = Tables.of(spark, raw_supply_lines=raw, **loaded)
-    scope = fr.scoped_frame(tables, check_empty=False).persist()
+    frame = save("tables", "analysis_frame", fr.scoped_frame(tables, check_empty=False))
+
+    def rebuild(name: str, report: Callable[..., DataFrame], *given) -> None:
+        save("reports", name, report(*given))
+
+    # Each report is planned when its turn comes, so that few plans are in memory at a time.
     with ThreadPoolExecutor(WRITERS) as pool:
-        saves = [pool.submit(save, "reports", name, fn(spark, tables)) for name, fn in ORDER_REPORTS.items()]
-        saves += [pool.submit(save, "reports", name, df) for name, df in _frame_reports(scope)]
-        for done in saves:
-            done.result()
-    scope.unpersist()
+        runs = [pool.submit(rebuild, name, fn, spark, tables) for name, fn in ORDER_REPORTS.items()]
+        runs += [pool.submit(rebuild, name, fn, frame) for name, fn in FRAME_REPORTS.items()]
+        for run in runs:
+            run.result()
+    ranked = fr.customer_pareto_of(frame)
+    for name, fn in RANKED_REPORTS.items():
+        rebuild(name, fn, ranked)
+    try:
+        model = late_model.save_model(late_model.fit_model(late_model.model_input_of(frame)), os.path.join(out, "model"))
+        coefficients = spark.read.parquet(os.path.join(model, "coefficients"))
+        written.append(("model", "coefficients", coefficients.count()))
+        views["model_coefficients"] = coefficients
+    except late_model.OneClassError:
+        pass  # all lines late, or none: there is nothing to learn
     for name, stored in views.items():
         stored.createOrReplaceTempView(name)
     return spark.createDataFrame(written, "step string, name string, n_rows bigint").withColumn(

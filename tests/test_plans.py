@@ -5,7 +5,10 @@ import io
 import re
 
 from erpscope.plans import frame as frm
+from erpscope.plans import frame_reports as frr
+from erpscope.plans import late_model as mdl
 from erpscope.plans import order_reports as orq
+from erpscope.plans import quality as dq
 from erpscope.plans import refresh as rfr
 from erpscope.operators.survivor import latest_per_key
 from tests.conftest import sf_dir
@@ -34,6 +37,39 @@ def test_reports_read_only_their_columns_and_broadcast_the_catalogue(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def _final_plan(df) -> str:
+    """The adaptive plan after a run, in which repeated exchanges are reused."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.index("Final Plan") : plan.index("Initial Plan")]
+
+
+def test_mean_order_value_reuses_the_grouped_lines(spark):
+    for report in (orq.high_value_late_orders, orq.high_value_late_orders_by_market):
+        plan = _final_plan(report(spark, sf_dir("sf0.01")))
+        assert "ReusedExchange" in plan
+        lines = [ln for ln in plan.splitlines() if "FileScan" in ln and "sales#" in ln]
+        # the second scan only fetches lines without an order
+        assert sorted("isnull(order_id" in ln for ln in lines) == [False, True]
+
+
+def test_findings_build_the_frame_once(spark):
+    plan = _final_plan(frr.findings(spark, sf_dir("sf0.01")))
+    assert len([ln for ln in plan.splitlines() if "FileScan" in ln and "benefit_per_order#" in ln]) == 1
+
+
+def test_findings_of_no_rows(spark):
+    t = frm.as_tables(spark, sf_dir("sf0.001"))
+    row = frr.findings_of(frm.scoped_frame(t, check_empty=False).limit(0)).first()
+    assert (row.revenue, row.orders, row.customers, row.profit, row.loss_value) == (0, 0, 0, 0, 0)
+    assert row.late_pct is None and row.worst_mode is None and row.loss_share_pct is None
+
+
+def test_typed_loads_group_rows_once_per_key(spark):
+    plan = _final_plan(dq.load_order_items(spark, sf_dir("sf0.01")))
+    assert len(re.findall(r"\bExchange hashpartitioning", plan)) <= 6
+
+
 def test_newest_row_per_key_aggregates_before_the_shuffle(spark):
     df = spark.range(3000).selectExpr("IF(id % 3 = 0, 1, id) AS k", "id AS v", "id % 7 AS ver")
     plan = _plan(latest_per_key(df, "k", ["ver"], ["v"]))
@@ -60,6 +96,11 @@ def test_scheduled_refresh_writes_every_step(spark, scratch):
     assert ("reports", "findings") in rows and rows[("reports", "findings")] == 1
     assert spark.sql("SELECT count(*) FROM quality_report").first()[0] == 36
     assert rows[("reports", "late_delivery_by_payment_type")] > 0
+    # the stored model scores new lines
+    run_dir = out.first()["run_dir"]
+    lines = mdl.model_input(spark, sf_dir("sf0.001"))
+    scored = mdl.score_rows(spark, lines, f"{run_dir}/model")
+    assert rows[("model", "coefficients")] > 8 and scored.count() == lines.count()
     # every report offered as a view is rebuilt by the run
     views = rfr.bi_view_refresh(spark, sf_dir("sf0.001")).filter("kind = 'report'")
     assert {name for step, name in rows if step == "reports"} == {r.view_name for r in views.collect()}
