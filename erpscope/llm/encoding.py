@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 
 # The cut mark; a text that holds it itself is encoded in one piece.
 _CUT = "\x00"
-# U+0130 gets a mark when lower-cased, and that belongs to what follows.
-_AFTER_WORD = r"([^\P{L}\x{130}])([^\p{L}\p{M}])"
+_AFTER_WORD = r"(\p{L})([^\p{L}\p{M}])"
+# This letter gets a mark when lower-cased, and that belongs to what follows: no cut there.
+_GROWING = "\u0130"
 # The class lists Unicode white space, as RE2 writes it.
 _BEFORE_SPACE = r"([^\s\v\x{1c}-\x{1f}\x{85}\p{Z}\x00]) "
 # Pieces, and ids of pieces, remembered between batches of one Python worker.
@@ -49,7 +51,7 @@ class PieceEncoder:
         self._ids, self._used = np.zeros(4096, np.uint32), 0
 
     def _learn(self, pieces: list[str]) -> None:
-        """Append the ids of new pieces to the remembered ones."""
+        """Append the ids of new pieces to those of the remembered ones."""
         ids, size = self._encode(pieces)
         n, end = len(self._place), self._used + len(ids)
         self._start = _room(self._start, n + len(pieces))
@@ -59,7 +61,6 @@ class PieceEncoder:
         self._size[n : n + len(pieces)] = size
         self._start[n : n + len(pieces)] = self._used + np.cumsum(size) - size
         self._used = end
-        self._place.update(zip(pieces, range(n, n + len(pieces))))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, one after the other; where each text starts, and the end).
@@ -70,25 +71,28 @@ class PieceEncoder:
         if pc.any(pc.match_substring(texts, _CUT)).as_py():
             return self._one_by_one(texts)
         cut = pc.replace_substring_regex(texts, _AFTER_WORD, "\\1" + _CUT + "\\2")
+        if pc.any(pc.match_substring(texts, _GROWING)).as_py():
+            cut = pc.replace_substring(cut, _GROWING + _CUT, _GROWING)
         cut = pc.replace_substring_regex(cut, _BEFORE_SPACE, "\\1" + _CUT + " ")
         lists = pc.split_pattern(cut, _CUT)
         ends = lists.offsets.to_numpy()
         coded = lists.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()
-        used = self._used
-        full = len(self._place) > _REMEMBERED or used > _REMEMBERED_IDS
-        new = [p for p in pieces if p not in self._place]
+        known, used = len(self._place), self._used
+        place = np.fromiter(map(self._place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(place < 0)
+        new = [pieces[i] for i in missing]
         if new:
             self._learn(new)
-        place = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+            place[missing] = np.arange(known, known + len(new))
         use = place[coded.indices.to_numpy()]
         size = self._size[use].astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(size)])[ends - ends[0]]
         ids = gather(self._ids, self._start[use], size)
-        if full:  # the new pieces served this call only
-            for piece in new:
-                del self._place[piece]
+        if known > _REMEMBERED or used > _REMEMBERED_IDS:  # the new pieces served this call only
             self._used = used
+        else:
+            self._place.update(zip(new, range(known, known + len(new))))
         return ids, bounds
 
     def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
