@@ -104,18 +104,19 @@ class Quantiser:
     def distances(self, x: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
         """Distances of rows to coded members of a list, from one table per row and subspace."""
         residual = x - self.centers[home]
-        total = np.zeros((len(x), len(codes)), np.float32)
+        total = np.zeros((len(codes), len(x)), np.float32)
         for j, (p, b) in enumerate(zip(self.parts, self.books)):
             own = residual[:, p]
-            table = (own**2).sum(1)[:, None] - 2 * own @ b.T + (b**2).sum(1)
-            total += table.astype(np.float32)[:, codes[:, j]]
-        return np.sqrt(np.maximum(total, 0))
+            table = (b**2).sum(1)[:, None] - 2 * b @ own.T + (own**2).sum(1)
+            total += table.astype(np.float32)[codes[:, j]]
+        return np.sqrt(np.maximum(total, 0)).T
 
 
 def _may_link(block: pd.DataFrame, quantiser: Quantiser, reach: float) -> pd.DataFrame:
     """Members and visitors of one block of a list that, by their codes, may link in it."""
-    home = int(block["list"].iloc[0])
     codes = np.frombuffer(b"".join(block["codes"]), np.uint8).reshape(len(block), -1)
+    decoded = quantiser.decode(codes, block["home"].to_numpy()).astype(np.float32)
+    half = (decoded**2).sum(1) / 2
     error, rows = block["error"].to_numpy(), block["row"].to_numpy()
     member = block["member"].to_numpy()
     m, v = np.flatnonzero(member), np.flatnonzero(~member)
@@ -123,8 +124,8 @@ def _may_link(block: pd.DataFrame, quantiser: Quantiser, reach: float) -> pd.Dat
     step = max(1, _AT_ONCE // max(1, len(m)))
     for i in range(0, len(v) if len(m) else 0, step):
         some = v[i : i + step]
-        decoded = quantiser.decode(codes[some], block["home"].to_numpy()[some])
-        near = quantiser.distances(decoded, codes[m], home) <= reach + error[some, None] + error[m]
+        squares = 2 * (half[some, None] + half[m] - decoded[some] @ decoded[m].T)
+        near = squares <= (reach + error[some, None] + error[m]) ** 2
         near &= rows[some, None] != rows[m]
         hit[some] = near.any(1)
         hit[m] |= near.any(0)
