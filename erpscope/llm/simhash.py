@@ -5,7 +5,9 @@ bits. The Manhattan distance of two such vectors never exceeds the number of
 differing bits, so close fingerprints are close on this grid. Each fingerprint
 registers at its own grid cell and at the cells within half the distance
 around it; two fingerprints within the distance then meet in a cell, and the
-join compares their bits exactly.
+join compares their bits exactly. With one more block of segments than bits may
+differ, two such fingerprints also have a block in common. The cells are kept
+apart by the bits of that block, so that they stay small in very large tables.
 """
 
 from __future__ import annotations
@@ -68,27 +70,40 @@ def _cell(bits: Column) -> Column:
     )
 
 
-def _around(cell: Column) -> Column:
-    """The cell and all cells one step away in one segment."""
+def _around(cell: Column, segments: list[int]) -> Column:
+    """The cell and all cells one step away in one of the segments."""
     steps = [cell]
-    for i in range(_SEGMENTS):
+    for i in segments:
         count = F.shiftrightunsigned(cell, 4 * i).bitwiseAND(F.lit(15))
         steps += [F.when(count < 4, cell + F.lit(1 << 4 * i)), F.when(count > 0, cell - F.lit(1 << 4 * i))]
     return F.array_compact(F.array(*steps))
 
 
+def _keys(max_bits: int) -> Column:
+    """Keys of which two fingerprints share one if at most ``max_bits`` bits differ."""
+    blocks = max_bits + 1 if max_bits < _SEGMENTS else 1
+    keys = []
+    for block in range(blocks):
+        own = [i for i in range(_SEGMENTS) if i * blocks // _SEGMENTS == block] if max_bits < _SEGMENTS else []
+        same = F.array(*(F.shiftrightunsigned("bits", 4 * i).bitwiseAND(F.lit(15)) for i in own), F.lit(block))
+        others = [i for i in range(_SEGMENTS) if i not in own]
+        cells = F.array("cell")
+        for _ in range((max_bits + 1) // 2):
+            cells = F.array_distinct(F.flatten(F.transform(cells, lambda c: _around(c, others))))
+        keys.append(F.transform(cells, lambda c: F.xxhash64(same, c)))
+    return F.flatten(F.array(*keys))
+
+
 def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b) of the ``id`` values of fingerprints that differ in at most ``max_bits`` bits.
 
     ``distinct`` has columns id and bits, with no value of bits twice.
     """
-    cells = _around(F.col("cell")) if max_bits else F.array("cell")
-    for _ in range((max_bits - 1) // 2):
-        cells = F.array_distinct(F.flatten(F.transform(cells, _around)))
-    spread = distinct.withColumn("cell", _cell(F.col("bits"))).select("id", "bits", F.explode(cells).alias("cell"))
+    # Different cells under one hash only cost a comparison.
+    spread = distinct.withColumn("cell", _cell(F.col("bits"))).select("id", "bits", F.explode(_keys(max_bits)).alias("key"))
     a, b = spread.alias("a"), spread.alias("b")
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    near = (F.col("a.cell") == F.col("b.cell")) & (F.col("a.id") < F.col("b.id")) & (differing <= max_bits)
+    near = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (differing <= max_bits)
     return a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
