@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from erpscope.llm import embedding_dedup
 from erpscope.llm.components import components
 from erpscope.llm.embedding_dedup import similar_vectors
 from erpscope.llm.warc import archive_round_trip
@@ -47,6 +48,22 @@ def test_vector_links_equal_brute_force(spark):
     assert len(found) == len(data) and similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_a_large_group_is_compared_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK", 25)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 16))
+    x[100:300] = x[0] + rng.normal(size=(200, 16)) * 0.2
+    x[300:330] = x[100]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in similar_vectors(frame).collect()}
+    unit = x.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert [found[i].n_links for i in range(len(x))] == linked.sum(1).tolist()
+    assert [found[i].component_id for i in range(len(x))] == groups_of(len(x), np.argwhere(linked).tolist())
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rng = np.random.default_rng(4)
     data = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 16)))]
