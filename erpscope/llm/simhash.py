@@ -101,7 +101,8 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """
     # Different cells under one hash only cost a comparison.
     spread = distinct.withColumn("cell", _cell(F.col("bits"))).select("id", "bits", F.explode(_keys(max_bits)).alias("key"))
-    a, b = spread.alias("a"), spread.alias("b")
+    # The rows are many times those of ``distinct``, which Spark does not foresee: never broadcast.
+    a, b = spread.alias("a"), spread.alias("b").hint("merge")
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (differing <= max_bits)
     return a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -119,12 +120,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     # Copies meet here, after a partial minimum in every task.
     distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     groups = components(close_fingerprints(distinct, max_bits))
+    # Fingerprints and groups grow with the texts, so neither is broadcast.
     of = written(
-        distinct.join(groups, distinct["id"] == groups["node"], "left")
+        distinct.join(groups.hint("merge"), F.col("id") == F.col("node"), "left")
         .select("bits", F.coalesce("component", "id").alias("component_id")),
         "fingerprint-groups",
     )
-    return prints.join(of, "bits").select(
+    return prints.join(of.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
