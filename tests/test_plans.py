@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as frr
 from erpscope.plans import late_model as mdl
@@ -104,3 +106,13 @@ def test_scheduled_refresh_writes_every_step(spark, scratch):
     # every report offered as a view is rebuilt by the run
     views = rfr.bi_view_refresh(spark, sf_dir("sf0.001")).filter("kind = 'report'")
     assert {name for step, name in rows if step == "reports"} == {r.view_name for r in views.collect()}
+
+
+@pytest.mark.parametrize("report", [frr.product_delivery_detail])
+def test_reports_spread_many_lines_over_more_tasks(spark, monkeypatch, report):
+    whole = report(spark, sf_dir("sf0.001"))
+    assert "REPARTITION_BY_NUM" not in _plan(whole)
+    monkeypatch.setattr(frm, "LINES_PER_TASK", 20)
+    spread = report(spark, sf_dir("sf0.001"))
+    assert "REPARTITION_BY_NUM" in _plan(spread)
+    assert spread.collect() == whole.collect()
