@@ -3,7 +3,8 @@
 Alternates the "large star" and "small star" steps (Kiveris et al., 2014):
 each node's neighbours are re-linked to the smallest node known to it, until
 every component is a star around its smallest node. The number of steps grows
-with the logarithm of the component size; links never reach the driver.
+with the logarithm of the component size; links never reach the driver, not
+even to be broadcast.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ def components(links: DataFrame) -> DataFrame:
             both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least")), "least"
         )
         edges = written(
-            both.filter("other > node").join(least, "node")
+            both.filter("other > node").join(least.hint("merge"), "node")
             .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct(),
             "large-star",
         )
         # Small star: a node and its smaller neighbours move to the smallest of them.
         least = edges.groupBy("node").agg(F.min("other").alias("least"))
-        moved = edges.join(least, "node").select(F.col("other").alias("node"), "least")
+        moved = edges.join(least.hint("merge"), "node").select(F.col("other").alias("node"), "least")
         edges = written(
             moved.filter("node <> least").union(least).distinct().withColumnRenamed("least", "other"),
             "small-star",

@@ -5,9 +5,11 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from erpscope.llm import components as links
 from erpscope.llm import embedding_dedup
 from erpscope.llm.components import components
 from erpscope.llm.embedding_dedup import similar_vectors
+from erpscope.llm.storage import written
 from erpscope.llm.warc import archive_round_trip
 
 
@@ -29,6 +31,16 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components(frame.limit(0)).count() == 0
 
 
+def test_links_are_never_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        links, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name)
+    )
+    found = components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    assert {r.node: r.component for r in found.collect()} == {1: 1, 2: 1, 3: 1}
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 16))
