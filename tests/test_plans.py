@@ -108,7 +108,7 @@ def test_scheduled_refresh_writes_every_step(spark, scratch):
     assert {name for step, name in rows if step == "reports"} == {r.view_name for r in views.collect()}
 
 
-@pytest.mark.parametrize("report", [frr.product_delivery_detail, frr.worst_products])
+@pytest.mark.parametrize("report", [frr.product_delivery_detail, frr.worst_products, frr.category_profit_vs_risk])
 def test_reports_spread_many_lines_over_more_tasks(spark, monkeypatch, report):
     whole = report(spark, sf_dir("sf0.001"))
     assert "REPARTITION_BY_NUM" not in _plan(whole)
