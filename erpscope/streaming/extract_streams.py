@@ -37,13 +37,6 @@ _TARGETS = {
 }
 
 
-def _versioned(normalise, good: DataFrame, key: str) -> DataFrame:
-    """Newest row per key within a batch, with its version columns kept."""
-    best = latest_per_key(good, key, ex.VERSION, ex.VERSION)
-    rows = normalise(good)
-    return rows.join(best, key)
-
-
 def _change_schema(table_schema: T.StructType) -> T.StructType:
     return T.StructType(table_schema.fields + T.StructType.fromDDL(_VERSION_FIELDS).fields)
 
@@ -60,10 +53,11 @@ def run_extract_changes(
     raw = read_stream(spark, extract, schemas.RAW_SUPPLY_LINES, max_files)
 
     def to_rows_for(table):
-        key, normalise, _ = _TARGETS[table]
+        _, normalise, _ = _TARGETS[table]
 
         def to_rows(batch: DataFrame) -> DataFrame:
-            return _versioned(normalise, ex.good_lines(batch), key)
+            """Newest row per key within a batch, with its version."""
+            return normalise(ex.good_lines(batch), kept=ex.VERSION)
 
         return to_rows
 
@@ -77,8 +71,11 @@ def run_extract_changes(
     return queries
 
 
-def _latest_versions(spark: SparkSession, work: str, table: str) -> DataFrame:
-    """Newest version per key (version columns kept): last compaction plus later batches."""
+def current_rows(spark: SparkSession, work: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Newest version per key over all change batches of ``table``: last compaction plus later batches.
+
+    ``columns`` limits the result to the key and these columns.
+    """
     key, _, table_schema = _TARGETS[table]
     schema = _change_schema(table_schema)
     out = os.path.join(work, table)
@@ -86,14 +83,8 @@ def _latest_versions(spark: SparkSession, work: str, table: str) -> DataFrame:
     changes = read_changes(spark, out, schema, after=upto)
     if folder is not None:
         changes = spark.read.schema(schema).parquet(folder).unionByName(changes)
-    cols = [f.name for f in schema.fields if f.name != key]
-    return latest_per_key(changes, key, ex.VERSION, cols)
-
-
-def current_rows(spark: SparkSession, work: str, table: str) -> DataFrame:
-    """Newest version per key over all change batches of ``table``."""
-    key, _, table_schema = _TARGETS[table]
-    return _latest_versions(spark, work, table).select(*[f.name for f in table_schema.fields])
+    names = [c for c in table_schema.fieldNames() if columns is None or c == key or c in columns]
+    return latest_per_key(changes, key, ex.VERSION, names).select(*names)
 
 
 def compact_changes(spark: SparkSession, work: str, table: str) -> int:
@@ -146,18 +137,19 @@ def stream_extract_merge(spark: SparkSession, source: str) -> DataFrame:
 
 def late_order_alerts(spark: SparkSession, work: str) -> DataFrame:
     """Open late-risk orders of the extract, valued by their extract lines."""
-    orders = current_rows(spark, work, "sales_orders")
+    shown = ["order_status", "shipping_mode", "market"]
+    orders = current_rows(spark, work, "sales_orders", [*shown, "late_delivery_risk"])
     open_late = orders.filter(
         (F.col("late_delivery_risk") == 1) & ~F.col("order_status").isin(["CANCELED", "SUSPECTED_FRAUD"])
     )
     values = (
-        current_rows(spark, work, "order_items")
+        current_rows(spark, work, "order_items", ["order_id", "sales"])
         .filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.sum("sales").cast(T.DecimalType(22, 2)).alias("order_value"))
     )
     return open_late.join(values, "order_id", "left").select(
-        "order_id", "order_status", "shipping_mode", "market", "order_value"
+        "order_id", *shown, "order_value"
     )
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from erpscope.plans import extract_jobs as ex
 from erpscope.plans import frame as frm
 from erpscope.plans import frame_reports as frr
 from erpscope.plans import late_model as mdl
@@ -82,6 +83,16 @@ def test_newest_row_per_key_aggregates_before_the_shuffle(spark):
     assert got[1] == max(hot, key=lambda i: (i % 7, i))  # the hot key (a third of rows)
 
 
+def test_change_rows_are_grouped_once(spark):
+    lines = ex.good_lines(frm.as_tables(spark, sf_dir("sf0.001")).raw_supply_lines)
+    for normalise in (ex.normalise_customers_of, ex.normalise_orders_of, ex.normalise_order_items_of):
+        rows = normalise(lines, kept=ex.VERSION)
+        assert rows.columns[-2:] == ex.VERSION
+        plan = _plan(rows)
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1 and "Join" not in plan
+        assert rows.drop(*ex.VERSION).exceptAll(normalise(lines)).isEmpty()
+
+
 def test_views_are_registered_and_queryable(spark):
     views = rfr.bi_view_refresh(spark, sf_dir("sf0.001"))
     names = {r.view_name for r in views.collect()}
