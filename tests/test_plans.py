@@ -14,6 +14,7 @@ from erpscope.plans import order_reports as orq
 from erpscope.plans import quality as dq
 from erpscope.plans import refresh as rfr
 from erpscope.operators.survivor import latest_per_key
+from erpscope.sources.tables import Tables
 from tests.conftest import sf_dir
 
 
@@ -119,6 +120,27 @@ def test_scheduled_refresh_writes_every_step(spark, scratch):
     assert {name for step, name in rows if step == "reports"} == {r.view_name for r in views.collect()}
 
 
+def test_refresh_stores_orders_so_that_reports_move_no_lines(spark, scratch, monkeypatch):
+    plans = {}
+
+    def planned(name, result):
+        plans[name] = _final_plan(result)
+        return result
+
+    by_order = {"order_totals": orq.order_totals, "profit_by_market": orq.profit_by_market}
+    monkeypatch.setattr(rfr, "ORDER_REPORTS", {n: lambda s, t, n=n, f=f: planned(n, f(s, t)) for n, f in by_order.items()})
+    monkeypatch.setattr(rfr, "FRAME_REPORTS", {"worst_products": lambda frame: planned("worst_products", frr.worst_products_of(frame))})
+    monkeypatch.setattr(rfr, "RANKED_REPORTS", {})
+    tables = {r.name for r in spark.catalog.listTables() if not r.isTemporary}
+    rfr.scheduled_refresh(spark, sf_dir("sf0.001"), out_dir=scratch)
+    assert set(plans) == {*by_order, "worst_products"}
+    assert not any("hashpartitioning(order_id" in plan for plan in plans.values())
+    assert {r.name for r in spark.catalog.listTables() if not r.isTemporary} == tables
+    stored = Tables.of(spark, **{name: spark.table(name) for name in rfr.TABLES})
+    expected, frame = frm.scoped_frame(stored, check_empty=False), spark.table("analysis_frame")
+    assert frame.count() == expected.count() > 0 and expected.exceptAll(frame).isEmpty()
+
+
 @pytest.mark.parametrize("report", [frr.product_delivery_detail, frr.worst_products, frr.category_profit_vs_risk])
 def test_reports_spread_many_lines_over_more_tasks(spark, monkeypatch, report):
     whole = report(spark, sf_dir("sf0.001"))
