@@ -1,5 +1,11 @@
 """Extract quarantine, normalisation, merges and typed loads on hand-made rows."""
 
+import contextlib
+import io
+import math
+
+from pyspark.sql import functions as F
+
 from erpscope.plans import extract_jobs as exj
 from erpscope.plans import quality as dq
 from tests.rows import d, tables, ts
@@ -46,6 +52,25 @@ def test_quarantine_reasons_and_null_markers(spark):
     assert items[100].discount_rate == d("0.0125")
 
 
+def test_amounts_and_rates_are_judged_as_if_rounded(spark):
+    lines, bad = [_line(0, 1, 1, sales=None, profit_ratio=None)], set()
+    limits = [(c, 4, 10) for c in exj.RATE_FIELDS] + [(c, 2, 10**n) for c, n in exj.MONEY_DIGITS.items()]
+    for c, places, limit in limits:
+        edge = limit - 0.5 * 10**-places
+        for x in (edge, math.nextafter(edge, 0), math.nextafter(edge, math.inf), math.inf, math.nan, 0.0):
+            for value in (x, -x):
+                rounded = spark.range(1).select(F.abs(F.round(F.lit(value), places)) >= float(limit)).first()[0]
+                lines.append(_line(len(lines), 1, 1, **{c: value}))
+                bad |= {lines[-1]["landing_seq"]} if rounded else set()
+    raw = tables(spark, raw=lines).raw_supply_lines
+    found = {r.landing_seq for r in exj.extract_quarantine_of(raw).collect()}
+    assert found == bad and 0 < len(bad) < len(lines)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        exj.good_lines(raw).explain()
+    assert "round(" not in plan.getvalue()  # rounding all amounts of all lines is slow
+
+
 def test_newest_version_wins_regardless_of_arrival(spark):
     raw = [
         _line(20, 30, 300, at="2018-01-08 06:00", order_status="CANCELED"),
