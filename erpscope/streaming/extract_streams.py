@@ -74,16 +74,20 @@ def run_extract_changes(
 def current_rows(spark: SparkSession, work: str, table: str, columns: list[str] | None = None) -> DataFrame:
     """Newest version per key over all change batches of ``table``: last compaction plus later batches.
 
-    ``columns`` limits the result to the key and these columns.
+    ``columns`` limits the result to the key and these columns. A compaction and
+    each batch hold a key once, so one of them alone is read without grouping.
     """
     key, _, table_schema = _TARGETS[table]
     schema = _change_schema(table_schema)
     out = os.path.join(work, table)
     upto, folder = latest_compaction(out)
-    changes = read_changes(spark, out, schema, after=upto)
+    later = [b for b in finished_batch_ids(out) if b > upto]
+    changes = read_changes(spark, out, schema, after=upto, upto=max(later, default=upto))
     if folder is not None:
         changes = spark.read.schema(schema).parquet(folder).unionByName(changes)
     names = [c for c in table_schema.fieldNames() if columns is None or c == key or c in columns]
+    if len(later) + (folder is not None) <= 1:
+        return changes.select(*names)
     return latest_per_key(changes, key, ex.VERSION, names).select(*names)
 
 

@@ -135,6 +135,30 @@ def test_compaction_between_runs_keeps_the_merge(spark, scratch):
     _same(exs.merged_table(spark, base, work, "order_items"), exj.merge_order_items(spark, t))
 
 
+def test_only_several_batches_are_grouped_by_key(spark, scratch):
+    raw = Tables(spark, sf_dir("sf0.001")).raw_supply_lines
+    paths = _split_files(raw, os.path.join(scratch, "parts"), 2, "extracted_at")
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "w")
+
+    def orders():
+        rows = exs.current_rows(spark, work, "sales_orders")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        landed = spark.read.schema(raw.schema).parquet(landing)
+        _same(rows, exj.normalise_orders_of(exj.good_lines(landed)))
+        return "Exchange" in plan
+
+    _land(paths[:1], landing)
+    exs.run_extract_changes(spark, landing, work)
+    assert not orders()  # one batch holds each order once
+    _land(paths[1:], landing + "-rest")
+    for f in os.listdir(landing + "-rest"):
+        os.link(os.path.join(landing + "-rest", f), os.path.join(landing, "z" + f))
+    exs.run_extract_changes(spark, landing, work)
+    assert orders()
+    exs.compact_changes(spark, work, "sales_orders")
+    assert not orders()
+
+
 def test_job_folder_does_not_depend_on_the_working_directory(spark, scratch, monkeypatch):
     from erpscope.streaming.io import job_dir
 
