quality_rejects: move the full rows of each table only once

Symptom: The list of rejected keys shuffled 901 MB for 90 MB of tables.
Evidence: Full orders and order lines were moved to their parents, then again to their own key. Customers and orders were also grouped twice, once for their rejects and once as parents.
Fix: Only keys and references are joined with the parents. Rejects and accepted keys come from one aggregate per key, whose shuffle is reused. Rows without a key are just counted. The load_ queries share this code.
Effect: at 1 GB of input CPU 950 -> 657 s, shuffle 6.69 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.27 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 612 -> 503 MB; at 6 GB of input CPU 3675 -> 2776 s, shuffle 54.56 -> 24.84 GB, spill 0.38 -> 0.00 GB, read 7.90 -> 7.61 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 1548 -> 772 MB; with hot keys, at 1 GB of input CPU 863 -> 770 s, shuffle 6.65 -> 3.89 GB, spill 0.16 -> 0.00 GB, read 1.30 -> 1.24 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1814 -> 542 MB.

@@ -9,9 +9,9 @@ rejected as a whole; references must point to accepted parent keys.
 
 Scale: each table is scanned once for its row rules (one aggregate). Reports
 count keys and references with partial aggregation, so a hot key or a hot
-reference costs one row per task before any shuffle. A load joins its rows
-with the accepted keys of the parent tables and then needs one aggregate per
-key, from which both the accepted rows and the rejects are read.
+reference costs one row per task before any shuffle. A load needs one
+aggregate of full rows per key, from which both the accepted rows and the
+rejects are read; only keys and references meet the parent tables.
 """
 
 from __future__ import annotations
@@ -103,6 +103,8 @@ def quality_report(spark: SparkSession, source) -> DataFrame:
 class _Load:
     """One row per key of a table, with what its rows break, and the outputs derived from it.
 
+    Full rows are moved once, to their key. References are checked apart, on the
+    key and reference columns only, and give the number of orphans per key.
     ``persist`` keeps that state while several outputs use it.
     """
 
@@ -114,52 +116,66 @@ class _Load:
         for rule, _, p in _row_checks(table):
             broken[rule] = broken[rule] | p if rule in broken else p
         rows = df
-        for col, parent_keys in refs:
-            if persist:
+        self._orphans = None
+        if persist:
+            for col, parent_keys in refs:
                 # Few references lack a parent as a rule: those are sent to the rows, which need not move.
                 lost = df.select(col).filter(F.col(col).isNotNull()).distinct().join(parent_keys, col, "left_anti")
                 self._kept.append(lost.persist(StorageLevel.MEMORY_AND_DISK))
                 rows = rows.join(bounded_broadcast(lost.withColumn(f"_lost_{col}", F.lit(True))), col, "left")
                 orphan = F.col(f"_lost_{col}").isNotNull()
-            else:
-                ok = f"_ok_{col}"
-                rows = rows.join(parent_keys.select(F.col(col), F.lit(True).alias(ok)), col, "left")
-                orphan = F.col(col).isNotNull() & F.col(ok).isNull()
-            broken[FK_ORPHAN] = broken[FK_ORPHAN] | orphan if FK_ORPHAN in broken else orphan
+                broken[FK_ORPHAN] = broken[FK_ORPHAN] | orphan if FK_ORPHAN in broken else orphan
+        elif refs:
+            self._orphans = self._orphans_per_key(df, refs)
         self.rules = list(broken)
-        row = F.struct(*[F.col(c) for c in df.columns])
+        key, row = F.col(self.key), F.struct(*[F.col(c) for c in df.columns])
+        counts = [F.count_if(p).alias(rule) for rule, p in broken.items()]
         # A key has several versions exactly if its smallest and largest row differ.
-        self._per_key = rows.groupBy(F.col(self.key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(row).alias("low"),
-            F.max(row).alias("row"),
-            *[F.count_if(p).alias(rule) for rule, p in broken.items()],
+        conflict = F.when(F.min(row).eqNullSafe(F.max(row)), 0).otherwise(F.count(F.lit(1)))
+        self._per_key = rows.filter(key.isNotNull()).groupBy(key.alias("key_value")).agg(
+            *counts, conflict.alias(PK_CONFLICT), F.max(row).alias("row")
         )
+        # Rows without a key cannot contradict each other: they are only counted.
+        self._no_key = rows.filter(key.isNull()).groupBy(key.alias("key_value")).agg(*counts)
         if persist:
             self._kept.append(self._per_key.persist(StorageLevel.MEMORY_AND_DISK))
 
+    def _orphans_per_key(self, df: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFrame:
+        """Keys with rows that refer to a missing parent, and how many such rows."""
+        links = df.select(F.col(self.key).alias("key_value"), *[col for col, _ in refs])
+        orphan = F.lit(False)
+        for col, parent_keys in refs:
+            links = links.join(parent_keys.withColumn(f"_ok_{col}", F.lit(True)), col, "left")
+            orphan = orphan | (F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull())
+        return links.filter(orphan).groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+
     def unpersist(self) -> None:
         for df in self._kept:
             df.unpersist()
 
-    def _conflict(self) -> Column:
-        return F.col("key_value").isNotNull() & ~F.col("low").eqNullSafe(F.col("row"))
+    def _good(self) -> DataFrame:
+        good = self._per_key
+        for rule in [*self.rules, PK_CONFLICT]:
+            good = good.filter(F.col(rule) == 0)
+        return good if self._orphans is None else good.join(self._orphans, "key_value", "left_anti")
 
     def accepted(self) -> DataFrame:
-        good = self._per_key.filter(F.col("key_value").isNotNull() & ~self._conflict())
-        for rule in self.rules:
-            good = good.filter(F.col(rule) == 0)
-        return good.select("row.*")
+        return self._good().select("row.*")
+
+    def accepted_keys(self) -> DataFrame:
+        return self._good().select(F.col("key_value").alias(self.key))
+
+    def _broken(self, state: DataFrame, rules: list[str]) -> DataFrame:
+        found = [F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n_rows")) for rule in rules]
+        return state.select("key_value", F.inline(F.array(*found))).filter(F.col("n_rows") > 0)
 
     def rejects(self) -> DataFrame:
-        found = [F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n_rows")) for rule in self.rules]
-        conflict = F.when(self._conflict(), F.col("n")).otherwise(0)
-        found.append(F.struct(F.lit(PK_CONFLICT).alias("rule"), conflict.alias("n_rows")))
-        return (
-            self._per_key.select("key_value", F.inline(F.array(*found)))
-            .filter(F.col("n_rows") > 0)
-            .select(F.lit(self.table).alias("table_name"), "key_value", "rule", "n_rows")
+        found = self._broken(self._per_key, [*self.rules, PK_CONFLICT]).unionByName(
+            self._broken(self._no_key, self.rules)
         )
+        if self._orphans is not None:
+            found = found.unionByName(self._orphans.withColumn("rule", F.lit(FK_ORPHAN)))
+        return found.select(F.lit(self.table).alias("table_name"), "key_value", "rule", "n_rows")
 
 
 def _loads(t: Tables, persist: bool = False) -> dict[str, _Load]:
@@ -170,12 +186,12 @@ def _loads(t: Tables, persist: bool = False) -> dict[str, _Load]:
     """
     customers = _Load("customers", t.customers, [], persist)
     products = _Load("products", t.products, [], persist)
-    acc_c = customers.accepted().select("customer_id")
+    acc_c = customers.accepted_keys()
     orders = _Load("sales_orders", t.sales_orders, [("customer_id", acc_c)], persist)
-    acc_o = orders.accepted().select("order_id")
+    acc_o = orders.accepted_keys()
     # Accepted products are a subset of the products table: its bound holds.
     small = t.fact(f"fits:products:{DEFAULT_BROADCAST_ROWS}", ["products"], lambda: fits(t.products))
-    acc_p = bounded_broadcast(products.accepted().select("product_id"), known_small=small)
+    acc_p = bounded_broadcast(products.accepted_keys(), known_small=small)
     items = _Load("order_items", t.order_items, [("order_id", acc_o), ("product_id", acc_p)], persist)
     return {"customers": customers, "products": products, "sales_orders": orders, "order_items": items}
 

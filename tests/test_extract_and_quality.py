@@ -162,3 +162,19 @@ def test_profile_counts_the_columns_of_the_file(spark, scratch):
     rows.write.parquet(f"{scratch}/raw_supply_lines.parquet")
     found = extract_profile(spark, scratch).first()
     assert (found.n_rows, found.n_columns) == (0, len(RAW_SUPPLY_LINES.fields) + 1)
+
+
+def test_rows_with_two_missing_parents_or_no_key_count_once(spark):
+    items = [dict(order_item_id=1, order_id=9, product_id=9), dict(order_item_id=1, order_id=9, product_id=9),
+             dict(order_item_id=2, order_id=10, product_id=None), dict(order_item_id=2, order_id=9),
+             dict(order_item_id=None, order_id=10, product_id=9), dict(order_item_id=None, quantity=1_000_000),
+             dict(order_item_id=3, order_id=10, product_id=5)]
+    orders = [dict(order_id=10, customer_id=4), dict(order_id=None, customer_id=5)]
+    t = tables(spark, [dict(product_id=5)], [dict(customer_id=4)], orders, items)
+    rejects = {(r.table_name, r.key_value, r.rule): r.n_rows for r in dq.quality_rejects(spark, t).collect()}
+    assert {k[1:]: n for k, n in rejects.items() if k[0] == "sales_orders"} == {
+        (None, "pk_null"): 1, (None, "fk_orphan"): 1}
+    found = {k[1:]: n for k, n in rejects.items() if k[0] == "order_items" and k[2] not in ("not_null", "numeric_range")}
+    assert found == {(1, "fk_orphan"): 2, (2, "fk_orphan"): 1, (2, "pk_conflict"): 2,
+                     (None, "pk_null"): 2, (None, "fk_orphan"): 1}
+    assert [r.order_item_id for r in dq.load_order_items(spark, t).collect()] == [3]

@@ -74,6 +74,12 @@ def test_typed_loads_group_rows_once_per_key(spark):
     assert len(re.findall(r"\bExchange hashpartitioning", plan)) <= 6
 
 
+def test_rejects_move_the_rows_of_each_table_once(spark):
+    plan = _final_plan(dq.quality_rejects(spark, sf_dir("sf0.01")))
+    assert len(re.findall(r"partial_max\(struct", plan)) == len(dq.REPORT_TABLES)
+    assert "ReusedExchange" in plan
+
+
 def test_newest_row_per_key_aggregates_before_the_shuffle(spark):
     df = spark.range(3000).selectExpr("IF(id % 3 = 0, 1, id) AS k", "id AS v", "id % 7 AS ver")
     plan = _plan(latest_per_key(df, "k", ["ver"], ["v"]))
